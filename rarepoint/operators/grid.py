@@ -15,6 +15,7 @@ spread over the 49 offsets, so no cell lookup table has to fit in memory.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,8 +31,26 @@ NON_OUTLIER = "non_outlier"
 MAX_CELL_INDEX = float(2**53)
 
 
-def _checked_index(coord: str, side: float, rounding: str) -> Column:
-    q = F.col(coord) / F.lit(float(side))
+def param(value: float | int | str) -> Column:
+    """A parameter as a column: a number becomes a literal, a string names a column.
+
+    Named parameters let one plan serve many parameter sets at once; such a column must also be
+    one of the grouping columns, so that it stays constant within each group.
+    """
+    if isinstance(value, str):
+        return F.col(value)
+    return F.lit(value)
+
+
+def side_of(d: float | str) -> Column:
+    """Cell side ``D / (2 * sqrt(2))`` for a number or a per-row column."""
+    if isinstance(d, str):
+        return F.col(d) / F.lit(2 * math.sqrt(2))
+    return F.lit(cell_side(check_distance(d)))
+
+
+def _checked_index(coord: str, side: Column, rounding: str) -> Column:
+    q = F.col(coord) / side
     if rounding == "floor":
         idx = F.floor(q)
     elif rounding == "trunc":
@@ -44,7 +63,9 @@ def _checked_index(coord: str, side: float, rounding: str) -> Column:
     ).otherwise(idx.cast("long"))
 
 
-def check_distance(d: float) -> float:
+def check_distance(d: float | str) -> float | str:
+    if isinstance(d, str):
+        return d
     d = float(d)
     if not (d > 0 and d < float("inf")):
         raise ValueError(f"the distance D must be finite and above 0, not {d!r}")
@@ -53,7 +74,7 @@ def check_distance(d: float) -> float:
 
 def assign_cells(points: DataFrame, d: float, rounding: str = "floor") -> DataFrame:
     """Add the cell indices ``i`` and ``j`` of each point for distance D."""
-    side = cell_side(check_distance(d))
+    side = side_of(d)
     return points.withColumn("i", _checked_index("x", side, rounding)).withColumn(
         "j", _checked_index("y", side, rounding)
     )
@@ -106,8 +127,8 @@ def cell_neighborhoods(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def label_column(m: int) -> Column:
-    m = int(m)
+def label_column(m: int | str) -> Column:
+    m = param(m if isinstance(m, str) else int(m))
     return (
         F.when(F.col("n7") <= m, F.lit(SURE))
         .when(F.col("n3") <= m, F.lit(UNCERTAIN))
@@ -124,7 +145,8 @@ def classify_points(
     into a broadcast join when the measured cell table is small and splits hot cells otherwise.
     """
     pts = assign_cells(points.select(*by, "id", "x", "y"), d, rounding)
-    hoods = cell_neighborhoods(cell_counts(points, d, rounding, by), by).select(
+    hoods = cell_neighborhoods(cell_counts(points, d, rounding, by), by)
+    hoods = hoods.select(
         *by, "i", "j", label_column(m).alias("label")
     )
     return pts.join(hoods, on=[*by, "i", "j"], how="inner").select(
@@ -134,7 +156,7 @@ def classify_points(
 
 def class_totals(hoods: DataFrame, m: int, by: Sequence[str] = ()) -> DataFrame:
     """Count points, not cells, per class: ``by..., sure_outliers, uncertain_points``."""
-    m = int(m)
+    m = param(m if isinstance(m, str) else int(m))
     sure = F.coalesce(F.sum(F.when(F.col("n7") <= m, F.col("size"))), F.lit(0)).cast("long")
     unsure = F.coalesce(
         F.sum(F.when((F.col("n3") <= m) & (F.col("n7") > m), F.col("size"))), F.lit(0)
@@ -159,12 +181,16 @@ def smallest_cells(cells: DataFrame, k: int) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "i", "j", "size")
 
 
-def smallest_cells_by(cells: DataFrame, k: DataFrame | int, key: str) -> DataFrame:
-    """Per ``key``, the K smallest cells, ranked from 1. ``k`` may be a column of ``cells``."""
+def smallest_cells_by(cells: DataFrame, key: str, k: str, k_max: int) -> DataFrame:
+    """Per ``key``, the ``k`` smallest cells ranked from 1; ``k`` is a column of ``cells``.
+
+    ``k_max`` bounds every group's ``k``; the literal bound lets Spark keep only that many rows
+    per group in each task before the shuffle.
+    """
     w = Window.partitionBy(key).orderBy("size", "i", "j")
-    limit = F.col("k") if isinstance(k, DataFrame) or k is None else F.lit(int(k))
     return (
         cells.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= limit)
+        .where(F.col("rank") <= int(k_max))
+        .where(F.col("rank") <= F.col(k))
         .select(key, "rank", "i", "j", "size")
     )

@@ -81,60 +81,66 @@ def traverse(ids: np.ndarray, mat: np.ndarray, k: int) -> list[int]:
     return picks
 
 
-def _kernel(group: str | None, coords: Sequence[str], vector: str | None, k: int, keep: list[str]):
+def _groups(group) -> list:
+    if group is None:
+        return []
+    return [group] if isinstance(group, str) else list(group)
+
+
+def _kernel(groups: list, coords: Sequence[str], vector: str | None, k, keep: list):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("id", kind="mergesort").reset_index(drop=True)
-        picks = traverse(pdf["id"].to_numpy(), _matrix(pdf, coords, vector), k)
+        limit = int(pdf[k].iloc[0]) if isinstance(k, str) else k
+        picks = traverse(pdf["id"].to_numpy(), _matrix(pdf, coords, vector), limit)
         out = pdf.iloc[picks][keep].reset_index(drop=True)
         out.insert(0, "rank", np.arange(1, len(picks) + 1, dtype=np.int32))
-        if group is not None:
-            out.insert(0, group, pdf[group].iloc[0] if len(pdf) else None)
+        for pos, g in enumerate(groups):
+            out.insert(pos, g, pdf[g].iloc[0])
         return out
 
     return run
 
 
-def _pick_schema(points: DataFrame, group: str | None, keep: list[str]) -> T.StructType:
-    fields = []
-    if group is not None:
-        fields.append(points.schema[group])
+def _pick_schema(points: DataFrame, groups: list, keep: list) -> T.StructType:
+    fields = [points.schema[g] for g in groups]
     fields.append(T.StructField("rank", T.IntegerType(), False))
     fields.extend(points.schema[c] for c in keep)
     return T.StructType(fields)
 
 
-def _group_sizes(points: DataFrame, group: str | None) -> int:
-    if group is None:
+def _largest_group(points: DataFrame, groups: list) -> int:
+    if not groups:
         return points.count()
-    row = points.groupBy(group).count().agg(F.max("count").alias("m")).collect()[0]
+    row = points.groupBy(*groups).count().agg(F.max("count").alias("m")).collect()[0]
     return int(row["m"] or 0)
 
 
 def farthest_first(
     points: DataFrame,
-    k: int,
-    group: str | None = None,
+    k,
+    group=None,
     coords: Sequence[str] = ("x", "y"),
     vector: str | None = None,
     max_group_points: int = MAX_GROUP_POINTS,
 ) -> DataFrame:
-    """Traversal picks, per ``group`` when given: ``[group,] rank, id, coords...``.
+    """Traversal picks, per ``group`` when given: ``[group...,] rank, id, coords...``.
 
-    Points need a unique ``id`` (within a group). With ``vector`` the coordinates are one array
-    column instead of ``coords``.
+    Points need a unique ``id`` within a group. With ``vector`` the coordinates are one array
+    column instead of ``coords``. ``k`` is a number, or the name of a column that is constant
+    within each group. ``group`` is a column name or a list of them.
     """
-    k = check_k(k)
+    if not isinstance(k, str):
+        k = check_k(k)
+    groups = _groups(group)
     keep = ["id", vector] if vector is not None else ["id", *coords]
-    cols = ([group] if group is not None else []) + keep
-    pts = points.select(*cols)
-    if _group_sizes(pts, group) <= max_group_points:
-        schema = _pick_schema(pts, group, keep)
-        fn = _kernel(group, coords, vector, k, keep)
-        grouped = pts.groupBy(group) if group is not None else pts.groupBy(F.lit(0).alias("_one"))
-        if group is None:
-            return grouped.applyInPandas(fn, schema)
+    extra = [k] if isinstance(k, str) and k not in groups else []
+    pts = points.select(*groups, *extra, *keep)
+    if _largest_group(pts, groups) <= max_group_points:
+        schema = _pick_schema(pts, groups, keep)
+        fn = _kernel(groups, coords, vector, k, keep)
+        grouped = pts.groupBy(*groups) if groups else pts.groupBy(F.lit(0).alias("_one"))
         return grouped.applyInPandas(fn, schema)
-    return _distributed_traversal(pts, k, group, coords, vector, keep)
+    return _distributed_traversal(pts, k, groups, coords, vector, keep)
 
 
 def _sq_dist_col(coords: Sequence[str], vector: str | None, center: Sequence[Column]) -> Column:
@@ -153,56 +159,64 @@ def _sq_dist_col(coords: Sequence[str], vector: str | None, center: Sequence[Col
 
 def _distributed_traversal(
     pts: DataFrame,
-    k: int,
-    group: str | None,
+    k,
+    groups: list,
     coords: Sequence[str],
     vector: str | None,
-    keep: list[str],
+    keep: list,
 ) -> DataFrame:
     spark = pts.sparkSession
-    g = group if group is not None else "_g"
-    work = pts if group is not None else pts.withColumn("_g", F.lit(0))
-    work = work.withColumn("_d2", F.lit(float("inf")))
-    first = work.groupBy(g).agg(F.min(F.struct("id", *keep[1:])).alias("p")).collect()
-    current = {r[g]: r["p"] for r in first}
-    picks: list[tuple] = []
+    gcol = F.struct(*groups) if groups else F.struct(F.lit(0).alias("_one"))
+    work = pts.withColumn("_g", gcol).withColumn("_d2", F.lit(float("inf")))
+    limit_of = (F.first(F.col(k)) if isinstance(k, str) else F.lit(k)).alias("_k")
+    first = (
+        work.groupBy("_g").agg(F.min(F.struct("id", *keep[1:])).alias("p"), limit_of).collect()
+    )
+    current = {r["_g"]: r["p"] for r in first}
+    limits = {r["_g"]: int(r["_k"]) for r in first}
     rank = {key: 0 for key in current}
-    dims = len(coords) if vector is None else None
+    picks: list = []
+    if vector is None:
+        dims = len(coords)
+    else:
+        dims = len(next(iter(current.values()))[vector]) if current else 0
+    names = [f"_c{j}" for j in range(dims)]
+    gtype = work.schema["_g"].dataType
     step = 0
     while current:
-        for key, p in current.items():
-            rank[key] += 1
-            picks.append((key, rank[key], *[p[c] for c in keep]))
-        if vector is not None and dims is None:
-            dims = len(next(iter(current.values()))[vector])
         rows = []
         for key, p in current.items():
+            rank[key] += 1
+            picks.append((*[key[g] for g in groups], rank[key], *[p[c] for c in keep]))
             vals = list(p[vector]) if vector is not None else [p[c] for c in coords]
             rows.append((key, *[float(v) for v in vals]))
-        names = [f"_c{j}" for j in range(dims)]
-        centers = spark.createDataFrame(rows, [g, *names])
+        schema = T.StructType(
+            [T.StructField("_g", gtype)] + [T.StructField(nm, T.DoubleType()) for nm in names]
+        )
+        # One row per live group: the center it picked in this step.
+        centers = spark.createDataFrame(rows, schema)
         d2 = _sq_dist_col(coords, vector, [F.col(nm) for nm in names])
         work = (
-            work.join(F.broadcast(centers), on=g, how="left")
+            work.join(F.broadcast(centers), on="_g", how="left")
             .withColumn("_d2", F.least(F.col("_d2"), F.coalesce(d2, F.lit(float("inf")))))
             .drop(*names)
         )
         step += 1
         if step % CHECKPOINT_EVERY == 0:
             work = checkpoint(work)
-        live = [key for key in current if rank[key] < k]
+        live = [key for key in current if rank[key] < limits[key]]
         if not live:
             break
+        live_set = set(live)
         nxt = (
-            work.where(F.col(g).isin(live))
-            .groupBy(g)
+            work.groupBy("_g")
             .agg(F.min(F.struct((-F.col("_d2")).alias("nd"), "id", *keep[1:])).alias("p"))
             .collect()
         )
-        current = {r[g]: r["p"] for r in nxt if r["p"]["nd"] < 0}
-    schema = _pick_schema(pts if group is not None else pts.withColumn("_g", F.lit(0)), g, keep)
-    out = spark.createDataFrame(picks, schema)
-    return out if group is not None else out.drop("_g")
+        current = {
+            r["_g"]: r["p"] for r in nxt if r["_g"] in live_set and r["p"]["nd"] < 0
+        }
+    return spark.createDataFrame(picks, _pick_schema(pts, groups, keep))
 
 
 def kcenter_coreset(
@@ -235,6 +249,20 @@ def kcenter_centers(
                           max_group_points=max(max_group_points, check_k(k) * check_k(l, "L")))
 
 
+def multi_request_centers(
+    points: DataFrame, key: str, k: str, max_group_points: int = MAX_GROUP_POINTS
+) -> DataFrame:
+    """Two-round centers of many point sets at once: ``key, rank, id, x, y``.
+
+    ``points`` has ``key``, ``bucket``, ``id``, ``x``, ``y`` and a column ``k`` that is
+    constant per ``key``.
+    """
+    core = farthest_first(points, k, group=[key, "bucket"], max_group_points=max_group_points)
+    limits = points.select(key, k).distinct()
+    core = core.drop("bucket", "rank").join(F.broadcast(limits), key)
+    return farthest_first(core, k, group=key, max_group_points=max_group_points)
+
+
 def _assign_kernel(centers: np.ndarray, ranks: np.ndarray, coords: Sequence[str], vector: str | None):
     def run(batches):
         for pdf in batches:
@@ -283,3 +311,59 @@ def assign_centers(
 def radius(assigned: DataFrame) -> DataFrame:
     """One row ``radius``: the largest nearest-center distance, null without points."""
     return assigned.agg(F.max("distance").alias("radius"))
+
+
+def _assign_by_kernel(table: dict, key: str, coords: Sequence[str]):
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for value, part in pdf.groupby(key, sort=False):
+                cmat, ranks = table[value]
+                mat = part[list(coords)].to_numpy(dtype=np.float64)
+                best = np.full(len(part), np.inf)
+                who = np.zeros(len(part), dtype=np.int32)
+                for c, rk in zip(cmat, ranks):
+                    d = _sq_dist(mat, c)
+                    closer = d < best
+                    best = np.where(closer, d, best)
+                    who = np.where(closer, rk, who)
+                out.append(
+                    pd.DataFrame(
+                        {key: part[key].to_numpy(), "id": part["id"].to_numpy(),
+                         "center_rank": who, "distance": np.sqrt(best)}
+                    )
+                )
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return run
+
+
+def assign_centers_by(
+    points: DataFrame, centers: DataFrame, key: str, coords: Sequence[str] = ("x", "y")
+) -> DataFrame:
+    """Nearest center of each point of many point sets: ``key, id, center_rank, distance``.
+
+    The centers of all sets together are bounded by the sum of their K values; they are
+    collected once and shipped with the task code.
+    """
+    table: dict = {}
+    for r in centers.orderBy(key, "rank").collect():
+        table.setdefault(r[key], []).append((r["rank"], [r[c] for c in coords]))
+    packed = {
+        v: (
+            np.array([c for _, c in rows], dtype=np.float64),
+            np.array([rk for rk, _ in rows], dtype=np.int32),
+        )
+        for v, rows in table.items()
+    }
+    schema = T.StructType(
+        [
+            points.schema[key],
+            T.StructField("id", T.LongType()),
+            T.StructField("center_rank", T.IntegerType()),
+            T.StructField("distance", T.DoubleType()),
+        ]
+    )
+    pts = points.select(key, "id", *coords).where(F.col(key).isin(list(packed)))
+    return pts.mapInPandas(_assign_by_kernel(packed, key, coords), schema)
