@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 # A decimal literal: optional sign, digits with an optional fraction or a fraction alone,
 # optional exponent. No 'nan', 'inf' or hexadecimal forms.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Patterns end in \z, the absolute end of the text, so a trailing line break never slips through.
+DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An integer written with an optional sign and ASCII digits only.
-ASCII_INTEGER = r"^[+-]?[0-9]+$"
+ASCII_INTEGER = r"^[+-]?[0-9]+\z"
 
 # Characters removed around a feed item: space, tab, carriage return and line feed.
 FEED_SPACES = " \t\r\n"
