@@ -191,3 +191,10 @@ WITH o AS (SELECT floor(value / 10.0)::BIGINT AS item FROM events WHERE isfinite
 SELECT item, count(*)::BIGINT AS freq FROM o GROUP BY item
 HAVING count(*) >= 0.07::DOUBLE * (SELECT count(*) FROM o)
 """
+
+VALID_OCCURRENCES_SQL = """
+WITH r AS (SELECT DISTINCT seq, item, arrived_at,
+                  trim(item, ' ' || chr(9) || chr(13) || chr(10)) AS t FROM item_stream)
+SELECT seq, TRY_CAST(t AS BIGINT) AS item, arrived_at FROM r
+WHERE regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL
+"""
