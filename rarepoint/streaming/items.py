@@ -158,6 +158,9 @@ def _summary_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         occ = _occurrences(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # Reading the whole batch once lets the de-duplication state of every partition commit,
+        # even when the update itself needs only part of the batch.
+        occ.count()
         update(snaps, occ, batch_id, snaps.latest_before(batch_id))
         snaps.commit(batch_id)
         occ.unpersist()
