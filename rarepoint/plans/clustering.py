@@ -78,7 +78,7 @@ def pickup_auto_radius_exact(
 ) -> DataFrame:
     pts, _, assigned = _clustered(spark, tables_dir, k, l)
     r = _require_radius(learned_radius(assigned))
-    n = exact.exact_outliers(pts, r, m).agg(F.count(F.lit(1)).cast("long").alias("exact_outliers"))
+    n = exact.count_outliers(pts, r, m)
     return n.select(F.lit(r).alias("radius"), "exact_outliers")
 
 

@@ -134,9 +134,7 @@ def outlier_counts(points: DataFrame, d: float, m: int, exact_max_points: int |
     With ``exact_max_points`` set, the exact count is null for larger point sets.
     """
     n = points.agg(F.count(F.lit(1)).cast("long").alias("n_points"))
-    ex = exact.exact_outliers(points, d, m).agg(
-        F.count(F.lit(1)).cast("long").alias("exact_outliers")
-    )
+    ex = exact.count_outliers(points, d, m)
     approx = grid.approx_outlier_summary(points, d, m)
     out = n.crossJoin(ex).crossJoin(approx)
     exact_col = F.col("exact_outliers")
@@ -170,12 +168,12 @@ def outlier_sweep_over(points: DataFrame, ds=SWEEP_D, ms=SWEEP_M) -> DataFrame:
     mmax = max(int(m) for m in ms)
     for d in ds:
         d = float(d)
-        balls = exact.exact_outliers(points, d, mmax)
+        balls = exact.outlier_coordinates(points, d, mmax)
         ex = (
             balls.crossJoin(F.broadcast(mtab))
             .where(F.col("neighbors") <= F.col("m"))
             .groupBy("m")
-            .agg(F.count(F.lit(1)).cast("long").alias("exact_outliers"))
+            .agg(F.sum("w").cast("long").alias("exact_outliers"))
         )
         hoods = grid.cell_neighborhoods(grid.cell_counts(points, d))
         approx = (
@@ -218,11 +216,7 @@ def daily_outlier_counts(points: DataFrame, d: float, m: int) -> DataFrame:
     """Per ``day`` group, each day its own point set."""
     by = ("day",)
     n = points.groupBy("day").agg(F.count(F.lit(1)).cast("long").alias("n_points"))
-    ex = (
-        exact.exact_outliers(points, d, m, by=by)
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).cast("long").alias("exact_outliers"))
-    )
+    ex = exact.count_outliers(points, d, m, by=by)
     approx = grid.class_totals(
         grid.cell_neighborhoods(grid.cell_counts(points, d, by=by), by=by), m, by=by
     )
