@@ -346,3 +346,28 @@ SELECT (SELECT count(*) FROM p)::BIGINT AS n_points,
        (SELECT coalesce(sum(size) FILTER (WHERE n3 <= 10 AND n7 > 10), 0) FROM h)::BIGINT
            AS uncertain_points
 """
+
+DAILY_OUTLIER_SUMMARY_SQL = f"""
+WITH p AS (SELECT pickup_id AS id, lon AS x, lat AS y, CAST(picked_at AS DATE) AS day
+           FROM pickups WHERE isfinite(lon) AND isfinite(lat)),
+c AS (SELECT day, floor(x / {_LAMBDA})::BIGINT AS i, floor(y / {_LAMBDA})::BIGINT AS j,
+             count(*)::BIGINT AS size FROM p GROUP BY 1, 2, 3),
+h AS (SELECT a.day, a.i, a.j, a.size,
+             sum(b.size) FILTER (WHERE abs(b.i - a.i) <= 1 AND abs(b.j - a.j) <= 1) AS n3,
+             sum(b.size) AS n7
+      FROM c a JOIN c b ON a.day = b.day
+       AND b.i BETWEEN a.i - 3 AND a.i + 3 AND b.j BETWEEN a.j - 3 AND a.j + 3
+      GROUP BY a.day, a.i, a.j, a.size),
+b AS (SELECT a.id, a.day, count(*) AS neighbors FROM p a JOIN p q
+      ON a.day = q.day AND q.x BETWEEN a.x - 0.0201 AND a.x + 0.0201
+     AND (a.x - q.x) * (a.x - q.x) + (a.y - q.y) * (a.y - q.y) <= 0.02::DOUBLE * 0.02::DOUBLE
+      GROUP BY a.id, a.day),
+n AS (SELECT day, count(*) AS n_points FROM p GROUP BY day),
+e AS (SELECT day, count(*) FILTER (WHERE neighbors <= 10) AS exact_outliers FROM b GROUP BY day),
+g AS (SELECT day, coalesce(sum(size) FILTER (WHERE n7 <= 10), 0) AS sure_outliers,
+             coalesce(sum(size) FILTER (WHERE n3 <= 10 AND n7 > 10), 0) AS uncertain_points
+      FROM h GROUP BY day)
+SELECT n.day, n.n_points::BIGINT AS n_points, e.exact_outliers::BIGINT AS exact_outliers,
+       g.sure_outliers::BIGINT AS sure_outliers, g.uncertain_points::BIGINT AS uncertain_points
+FROM n JOIN e ON n.day = e.day JOIN g ON n.day = g.day
+"""
