@@ -98,3 +98,28 @@ def test_many_parameter_sets_in_one_plan(spark):
     for req, d, m in [(1, 1.0, 2), (2, 0.5, 1)]:
         truth = ball_counts([(x, y) for _, x, y in base], d)
         assert got.get(req, set()) == {i for i, c in enumerate(truth) if c <= m}
+
+
+def test_outlier_counts_sum_duplicate_coordinates(spark):
+    # Duplicates of a sparse coordinate are separate outliers; the count sums their weight.
+    pts = [(0.0, 0.0), (0.0, 0.0), (10.0, 10.0), (20.0, 20.0)] + [(5.0, 5.0)] * 4
+    df = frame(spark, pts)
+    truth = ball_counts(pts, 1.0)
+    want = sum(1 for c in truth if c <= 3)
+    assert exact.count_outliers(df, 1.0, 3).collect()[0]["exact_outliers"] == want == 4
+    coords = {(r["x"], r["y"]): (r["w"], r["neighbors"])
+              for r in exact.outlier_coordinates(df, 1.0, 3).collect()}
+    assert coords == {(0.0, 0.0): (2, 2), (10.0, 10.0): (1, 1), (20.0, 20.0): (1, 1)}
+    assert exact.count_outliers(frame(spark, []), 1.0, 3).collect()[0]["exact_outliers"] == 0
+
+
+def test_grouped_outlier_counts(spark):
+    base = [(i, float(x), float(y)) for i, (x, y) in enumerate(POINTS_A)]
+    rows = [(1, 1.0, 2, *p) for p in base] + [(2, 0.5, 1, *p) for p in base]
+    df = spark.createDataFrame(rows, "request_id long, d double, m long, id long, x double, y double")
+    by = ("request_id", "d", "m")
+    got = {r["request_id"]: r["exact_outliers"]
+           for r in exact.count_outliers(df, "d", "m", by=by).collect()}
+    for req, d, m in [(1, 1.0, 2), (2, 0.5, 1)]:
+        truth = ball_counts([(x, y) for _, x, y in base], d)
+        assert got.get(req, 0) == sum(1 for c in truth if c <= m)
