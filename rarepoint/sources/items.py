@@ -33,8 +33,10 @@ def occurrences(feed: DataFrame, keep_raw: bool = False, keep_time: bool = False
         cols.append(F.col("item").alias("raw"))
     if keep_time:
         cols.append("arrived_at")
-    return (
-        parsed_feed(distinct_positions(feed.select("seq", "item", "arrived_at")))
+    # Replays of a position are identical rows, so parsing and filtering before removing them
+    # gives the same result while only the narrow valid rows reach the shuffle.
+    return distinct_positions(
+        parsed_feed(feed.select("seq", "item", "arrived_at"))
         .where(F.col("value").isNotNull())
         .select(*cols)
     )
@@ -52,8 +54,8 @@ def item_rejects(feed: DataFrame) -> DataFrame:
         .when(ascii_integer_text(t), F.lit("range"))
         .otherwise(F.lit("format"))
     )
-    return (
-        parsed_feed(distinct_positions(feed.select("seq", "item", "arrived_at")))
+    return distinct_positions(
+        parsed_feed(feed.select("seq", "item", "arrived_at"))
         .where(F.col("value").isNull())
         .select("seq", "item", "arrived_at", reason.alias("reason"))
     )
