@@ -258,6 +258,8 @@ def multi_request_centers(
     constant per ``key``.
     """
     core = farthest_first(points, k, group=[key, "bucket"], max_group_points=max_group_points)
+    # Kept once: round two sizes its groups and traverses these picks.
+    core = checkpoint(core)
     limits = points.select(key, k).distinct()
     core = core.drop("bucket", "rank").join(F.broadcast(limits), key)
     return farthest_first(core, k, group=key, max_group_points=max_group_points)

@@ -161,3 +161,34 @@ def embedding_kcenter(spark: SparkSession, tables_dir: str, k: int = 50, l: int
     return centers.crossJoin(F.broadcast(r)).select(
         "rank", F.col("id").alias("vec_id"), "radius"
     )
+
+
+def daily_radius(points: DataFrame, k: int = K, l: int = L) -> DataFrame:
+    """Per ``day``: the day's point count and the radius of its own two-round k-center
+    clustering, ``day, n_points, k, radius``.
+
+    Every day is clustered separately in one plan (per-day buckets, then per-day centers), so the
+    series shows how the self-tuned outlier distance moves from day to day. The centers of all
+    days together number at most days x K.
+    """
+    k = kcenter.check_k(k)
+    pts = kcenter.buckets(points.select("day", "id", "x", "y"), l).withColumn("_k", F.lit(k))
+    centers = kcenter.multi_request_centers(pts, "day", "_k")
+    assigned = kcenter.assign_centers_by(pts, centers, "day")
+    radii = assigned.groupBy("day").agg(F.max("distance").alias("radius"))
+    n = points.groupBy("day").agg(F.count(F.lit(1)).cast("long").alias("n_points"))
+    return n.join(radii, "day").select(
+        "day", "n_points", F.lit(k).cast("int").alias("k"), "radius"
+    )
+
+
+def pickup_daily_radius(
+    spark: SparkSession, tables_dir: str, k: int = K, l: int = L
+) -> DataFrame:
+    """The k-center radius of each pickup day's valid points (day of ``picked_at`` as stored)."""
+    from rarepoint.sources.pickups import clean_pickups_with
+
+    pts = clean_pickups_with(load(spark, tables_dir, "pickups"), "picked_at").select(
+        "id", "x", "y", F.to_date("picked_at").alias("day")
+    )
+    return daily_radius(pts, k, l)

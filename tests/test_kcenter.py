@@ -63,3 +63,28 @@ def test_vectors(spark):
     df = spark.createDataFrame(rows, "id long, vec array<double>")
     got = [r["id"] for r in kcenter.farthest_first(df, 5, vector="vec").orderBy("rank").collect()]
     assert got == traversal([(i, *v) for i, v in rows], 5)
+
+
+def test_daily_radius_matches_per_day_brute_force(spark):
+    import random
+    from datetime import date
+
+    from rarepoint.plans.clustering import daily_radius
+
+    rnd = random.Random(11)
+    days = [date(2026, 3, 2), date(2026, 3, 3)]
+    rows = [(i, rnd.uniform(-3, 3), rnd.uniform(-3, 3), days[i % 2]) for i in range(80)]
+    # A repeated coordinate and a lone far point on the second day.
+    rows += [(200, 1.0, 1.0, days[1]), (201, 1.0, 1.0, days[1]), (202, 40.0, -40.0, days[1])]
+    df = spark.createDataFrame(rows, "id long, x double, y double, day date")
+    got = {r["day"]: (r["n_points"], r["radius"]) for r in daily_radius(df, 4, 3).collect()}
+    for day in days:
+        pts = [(i, x, y) for i, x, y, d in rows if d == day]
+        core = []
+        for b in range(3):
+            picked = traversal([p for p in pts if p[0] % 3 == b], 4)
+            core += [p for p in pts if p[0] in picked]
+        centers = [p for p in pts if p[0] in traversal(core, 4)]
+        want = max(min(math.dist(p[1:], c[1:]) for c in centers) for p in pts)
+        assert got[day][0] == len(pts)
+        assert math.isclose(got[day][1], want)
