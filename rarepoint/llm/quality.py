@@ -6,8 +6,8 @@ the text before). Each n-gram is scaled by the log of how much more often good t
 bad ones, counted over all labelled training texts. A linear hinge-loss model on the scaled
 indicators, fitted by dual coordinate descent, gives the score.
 
-The fit itself runs in one task on at most ``FIT_ROWS`` training texts, drawn by a hash of their
-ids; everything else covers all rows.
+The fit itself runs in one task on at most ``FIT_ROWS`` training texts, half of them from each class,
+drawn by a hash of their ids; everything else covers all rows.
 
 Nulls and odd rows: a null text counts as empty; empty texts get the model's base score; labels that
 are null are ignored, repeated labels of one id count as their largest; rows that repeat an id are
@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarepoint.llm.sampling import bounded_sample
 from rarepoint.plans.tables import load
 from rarepoint.workdir import checkpoint
 
@@ -144,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Model
         model = fit(texts, sample["quality"].to_numpy() == 1, ratio)
         yield pd.DataFrame({"weights": [model.weights.tobytes()], "base": [model.base]})
 
-    sample = rows.select("quality", "features").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    sample = bounded_sample(rows, "quality", fit_rows // 2).select("quality", "features")
     found = sample.coalesce(1).mapInPandas(fit_sample, "weights binary, base double").first()
     return Model(np.frombuffer(found["weights"]), ratio * ratio, found["base"])
 
