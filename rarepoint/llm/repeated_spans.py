@@ -183,7 +183,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         .agg(F.collect_list("run").alias("runs"))
     )
     # Of rows that share a key, one is enough to read the spans from.
-    readable = long_texts.join(opened, "doc").select("doc", "text", f"{folder}/runs")
+    readable = long_texts.join(opened, "doc").select("doc", "text", "runs")
     spans = stored(readable.mapInPandas(_open_runs, SPANS), f"{folder}/spans")
     twice = spans.groupBy("anchor", "span").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
     single = spans.where("doc != 0").join(twice.select("anchor", "span"), ["anchor", "span"])
