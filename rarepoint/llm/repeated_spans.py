@@ -197,7 +197,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
         texts.join(repeats, "doc", "left")
-        .select("doc_id", "text", f"{folder}/runs")
+        .select("doc_id", "text", "runs")
         .mapInPandas(
             _cut,
             f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
