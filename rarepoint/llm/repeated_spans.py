@@ -10,7 +10,9 @@ the same text too. Listing every string of every text would take one row per byt
 2. Runs whose anchor occurs once hold no repeated span. Of the others, runs with equal content are
    repeated as a whole.
 3. What is left are runs that share an anchor but differ in content, as at the edges of a copied
-   passage. One run of each content is opened, and its spans are compared one by one.
+   passage. The text of one run of each content is cut out. Its spans are grouped by their distance to
+   the anchor, ``GROUP`` at a time; spans can only repeat if the bytes common to their group do, and
+   only such groups are opened and compared span by span.
 
 Hashes of whole runs and spans have 64 bits and are only compared under the same anchor.
 
@@ -36,10 +38,13 @@ from rarepoint.workdir import fresh_folder
 
 SPAN = 200
 GRAM = 50
+GROUP = 16
 PIECE = 1 << 18  # spans hashed together
 PLACES = np.uint64((1 << 20) - 1)  # enough for the places in a piece
 
-RUNS = "doc long, anchor long, content long, first int, last int"
+RUNS = "doc long, anchor long, content long, first int, last int, place int"
+CUTTINGS = "anchor long, doc long, first int, last int, place int, alone boolean, bytes binary"
+CORES = "anchor long, core long, doc long, first int, part int"
 SPANS = "anchor long, span long, doc long, start int"
 
 
@@ -84,7 +89,7 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchor_runs(data: np.ndarray, rolling: RollingHash) -> Iterator[tuple[np.ndarray, ...]]:
-    """``anchor, content, first, last`` of the runs of span starts that share an anchor."""
+    """``anchor, content, first, last, place`` of the runs of span starts that share an anchor."""
     for at in range(0, len(data) - SPAN + 1, PIECE):
         piece = data[at : at + PIECE + SPAN - 1]
         sums = rolling.sums(piece)
@@ -96,8 +101,8 @@ def anchor_runs(data: np.ndarray, rolling: RollingHash) -> Iterator[tuple[np.nda
         first = np.concatenate(([0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1))
         last = np.concatenate((first[1:] - 1, [len(anchors) - 1]))
         content = rolling.of(sums, first, last + SPAN)
-        anchor = grams[PLACES - (anchors[first] & PLACES)]
-        yield anchor.view(np.int64), content.view(np.int64), first + at, last + at
+        place = (PLACES - (anchors[first] & PLACES)).astype(np.int64)
+        yield grams[place].view(np.int64), content.view(np.int64), first + at, last + at, place + at
 
 
 def _as_bytes(text: str | None) -> np.ndarray:
@@ -116,28 +121,52 @@ def _list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc, text in zip(batch["doc"], batch["text"], strict=True):
-            for anchor, content, first, last in anchor_runs(_as_bytes(text), rolling):
-                rows.append((np.full(len(first), doc), anchor, content, first, last))
+            for anchor, *others in anchor_runs(_as_bytes(text), rolling):
+                rows.append((np.full(len(anchor), doc), anchor, *others))
         yield _frame(rows, RUNS)
 
 
-def _open_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The single spans of the listed runs; ``doc`` is null where the run is known to repeat."""
-    rolling = RollingHash(PIECE + SPAN)
+def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The text of every listed run, from its first span's start to its last span's end."""
+    names = [c.split()[0] for c in CUTTINGS.split(", ")]
     for batch in batches:
         rows = []
         for doc, text, runs in zip(batch["doc"], batch["text"], batch["runs"], strict=True):
             data = _as_bytes(text)
             for run in runs:
-                first, last = run["first"], run["last"]
-                starts = np.arange(last - first + 1)
-                spans = rolling.of(rolling.sums(data[first : last + SPAN]), starts, starts + SPAN)
-                same = np.full(len(starts), run["anchor"])
-                owner = np.full(len(starts), doc if run["alone"] else 0)
-                rows.append((same, spans.view(np.int64), owner, starts + first))
-            if len(rows) > 10_000:
-                yield _frame(rows, SPANS)
-                rows = []
+                anchor, first, last, place, alone = (run[k] for k in names if k in run)
+                own = data[first : last + SPAN].tobytes()
+                rows.append((anchor, doc, first, last, place, alone, own))
+        yield pd.DataFrame(rows, columns=names)
+
+
+def _list_cores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A hash of the bytes that all spans of a group have in common, for every group of a run."""
+    rolling = RollingHash(2 * SPAN)
+    for batch in batches:
+        rows = []
+        for anchor, doc, first, last, place, _, own in batch.itertuples(index=False):
+            parts = np.arange((first - place) // GROUP, (last - place) // GROUP + 1)
+            begin = place - first + parts * GROUP + GROUP - 1
+            sums = rolling.sums(np.frombuffer(own, np.uint8))
+            cores = rolling.of(sums, begin, begin + SPAN - GROUP + 1).view(np.int64) + parts
+            n = len(parts)
+            rows.append((np.full(n, anchor), cores, np.full(n, doc), np.full(n, first), parts))
+        yield _frame(rows, CORES)
+
+
+def _open_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The single spans of the listed groups; ``doc`` is 0 where the run is known to repeat."""
+    rolling = RollingHash(2 * SPAN)
+    for batch in batches:
+        rows = []
+        for anchor, doc, first, last, place, alone, own, parts in batch.itertuples(index=False):
+            starts = np.arange(first, last + 1)
+            starts = starts[np.isin((starts - place) // GROUP, parts)]
+            begin = starts - first
+            spans = rolling.of(rolling.sums(np.frombuffer(own, np.uint8)), begin, begin + SPAN)
+            owner = np.full(len(starts), doc if alone else 0)
+            rows.append((np.full(len(starts), anchor), spans.view(np.int64), owner, starts))
         yield _frame(rows, SPANS)
 
 
@@ -170,7 +199,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     seen = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1")
     runs = stored(runs.join(seen.select("anchor"), "anchor"), f"{folder}/shared")
     contents = runs.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "first", "last")).alias("one")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "first", "last", "place")).alias("one")
     )
     contents = stored(contents, f"{folder}/contents")
     whole = runs.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"])
@@ -178,13 +207,25 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     differing = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
     opened = (
         contents.join(differing.select("anchor"), "anchor")
-        .select("one.doc", F.struct("anchor", "one.first", "one.last", (F.col("n") == 1).alias("alone")).alias("run"))
+        .select(
+            "one.doc",
+            F.struct("anchor", "one.first", "one.last", "one.place", (F.col("n") == 1).alias("alone")).alias("run"),
+        )
         .groupBy("doc")
         .agg(F.collect_list("run").alias("runs"))
     )
-    # Of rows that share a key, one is enough to read the spans from.
     readable = long_texts.join(opened, "doc").select("doc", "text", "runs")
-    spans = stored(readable.mapInPandas(_open_runs, SPANS), f"{folder}/spans")
+    cuttings = stored(readable.mapInPandas(_cut_out, CUTTINGS), f"{folder}/cuttings")
+    cores = stored(cuttings.mapInPandas(_list_cores, CORES), f"{folder}/cores")
+    common = cores.groupBy("anchor", "core").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
+    parts = (
+        cores.join(common.select("anchor", "core"), ["anchor", "core"])
+        .groupBy("doc", "first")
+        .agg(F.collect_list("part").alias("parts"))
+    )
+    names = [c.split()[0] for c in CUTTINGS.split(", ")]
+    groups = cuttings.join(parts, ["doc", "first"]).select(*names, "parts")
+    spans = stored(groups.mapInPandas(_open_groups, SPANS), f"{folder}/spans")
     twice = spans.groupBy("anchor", "span").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
     single = spans.where("doc != 0").join(twice.select("anchor", "span"), ["anchor", "span"])
 
