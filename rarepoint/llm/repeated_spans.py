@@ -11,8 +11,9 @@ the same text too. Listing every string of every text would take one row per byt
    repeated as a whole.
 3. What is left are runs that share an anchor but differ in content, as at the edges of a copied
    passage. The text of one run of each content is cut out. Its spans are grouped by their distance to
-   the anchor, ``GROUP`` at a time; spans can only repeat if the bytes common to their group do, and
-   only such groups are opened and compared span by span.
+   the anchor, ``GROUP`` at a time. Spans can only repeat if the bytes common to their group do. Groups
+   equal in all their bytes repeat as a whole; those equal in the common bytes only are opened and
+   compared span by span.
 
 Hashes of whole runs and spans have 64 bits and are only compared under the same anchor.
 
@@ -44,7 +45,7 @@ PLACES = np.uint64((1 << 20) - 1)  # enough for the places in a piece
 
 RUNS = "doc long, anchor long, content long, first int, last int, place int"
 CUTTINGS = "anchor long, doc long, first int, last int, place int, alone boolean, bytes binary"
-CORES = "anchor long, core long, doc long, first int, part int"
+CORES = "anchor long, core long, content long, doc long, first int, part int, begin int, end int"
 SPANS = "anchor long, span long, doc long, start int"
 
 
@@ -141,7 +142,8 @@ def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _list_cores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A hash of the bytes that all spans of a group have in common, for every group of a run."""
+    """For every group of a run, hashes of the bytes that all its spans share and of all its bytes, and
+    its first and last span."""
     rolling = RollingHash(2 * SPAN)
     for batch in batches:
         rows = []
@@ -150,8 +152,11 @@ def _list_cores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             begin = place - first + parts * GROUP + GROUP - 1
             sums = rolling.sums(np.frombuffer(own, np.uint8))
             cores = rolling.of(sums, begin, begin + SPAN - GROUP + 1).view(np.int64) + parts
-            n = len(parts)
-            rows.append((np.full(n, anchor), cores, np.full(n, doc), np.full(n, first), parts))
+            start = np.maximum(place + parts * GROUP, first)
+            end = np.minimum(place + parts * GROUP + GROUP - 1, last)
+            content = rolling.of(sums, start - first, end - first + SPAN).view(np.int64)
+            anchors, docs, firsts = (np.full(len(parts), x) for x in (anchor, doc, first))
+            rows.append((anchors, cores, content, docs, firsts, parts, start, end))
         yield _frame(rows, CORES)
 
 
@@ -217,9 +222,12 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     readable = long_texts.join(opened, "doc").select("doc", "text", "runs")
     cuttings = stored(readable.mapInPandas(_cut_out, CUTTINGS), f"{folder}/cuttings")
     cores = stored(cuttings.mapInPandas(_list_cores, CORES), f"{folder}/cores")
-    common = cores.groupBy("anchor", "core").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
+    kinds = cores.groupBy("anchor", "core", "content").agg(F.count(F.lit(1)).alias("n"))
+    kinds = stored(kinds, f"{folder}/kinds")
+    equal = cores.join(kinds.where("n > 1").drop("n"), ["anchor", "core", "content"])
+    mixed = kinds.groupBy("anchor", "core").agg(F.count(F.lit(1)).alias("m")).where("m > 1")
     parts = (
-        cores.join(common.select("anchor", "core"), ["anchor", "core"])
+        cores.join(mixed.select("anchor", "core"), ["anchor", "core"])
         .groupBy("doc", "first")
         .agg(F.collect_list("part").alias("parts"))
     )
@@ -231,6 +239,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     repeats = (
         whole.select("doc", "first", "last")
+        .unionByName(equal.select("doc", F.col("begin").alias("first"), F.col("end").alias("last")))
         .unionByName(single.select("doc", F.col("start").alias("first"), F.col("start").alias("last")))
         .groupBy("doc")
         .agg(F.collect_list(F.struct("first", "last")).alias("runs"))
