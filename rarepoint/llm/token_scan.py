@@ -90,7 +90,7 @@ def count_tokens(
             F.posexplode(
                 F.zip_with(
                     "ends",
-                    F.concat(F.array("last_end"), F.slice("ends", 1, F.greatest(F.size("ends") - 1, F.lit(0)))),
+                    F.slice(F.concat(F.array("last_end"), "ends"), F.lit(1), F.size("ends")),
                     lambda end, start: end - start - 1,
                 )
             ).alias("k", "n_tokens"),
