@@ -91,19 +91,6 @@ def reservoir_sample(occ: DataFrame, m: int, seed: int = 42) -> DataFrame:
     )
 
 
-def reservoir_sample_by(occ: DataFrame, m: Column, key: str, seed: int = 42) -> DataFrame:
-    """Per ``key``, a uniform sample of ``m`` occurrences (``m`` a column of ``occ``)."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(key).orderBy("u", "seq")
-    return (
-        occ.withColumn("u", uniform_draw(seed, RESERVOIR, F.col("seq")))
-        .withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= m)
-        .drop("_r", "u")
-    )
-
-
 def reservoir_frequent_items(sample: DataFrame) -> DataFrame:
     """The distinct items of a reservoir sample: ``item``."""
     return sample.select("item").distinct()

@@ -128,20 +128,13 @@ def pickup_outlier_agreement(
     return label_agreement(pickup_points(spark, tables_dir), d, m)
 
 
-def outlier_counts(points: DataFrame, d: float, m: int, exact_max_points: int | None = None):
-    """One row: ``n_points, exact_outliers, sure_outliers, uncertain_points``.
-
-    With ``exact_max_points`` set, the exact count is null for larger point sets.
-    """
+def outlier_counts(points: DataFrame, d: float, m: int) -> DataFrame:
+    """One row: ``n_points, exact_outliers, sure_outliers, uncertain_points``."""
     n = points.agg(F.count(F.lit(1)).cast("long").alias("n_points"))
     ex = exact.count_outliers(points, d, m)
     approx = grid.approx_outlier_summary(points, d, m)
-    out = n.crossJoin(ex).crossJoin(approx)
-    exact_col = F.col("exact_outliers")
-    if exact_max_points is not None:
-        exact_col = F.when(F.col("n_points") <= int(exact_max_points), exact_col)
-    return out.select(
-        "n_points", exact_col.alias("exact_outliers"), "sure_outliers", "uncertain_points"
+    return n.crossJoin(ex).crossJoin(approx).select(
+        "n_points", "exact_outliers", "sure_outliers", "uncertain_points"
     )
 
 

@@ -39,6 +39,12 @@ def streamed_frequent_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return items.stream_frequent_items(spark, table_path(tables_dir, "item_stream"), work)[0]
 
 
+def streamed_frequent_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per method, the size of its summary and the number of items it reports."""
+    work = fresh_folder(spark, "frequent-items")
+    return items.stream_frequent_items(spark, table_path(tables_dir, "item_stream"), work)[1]
+
+
 def streamed_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_folder(spark, "cell-counts")
     return cells.stream_cell_counts(spark, table_path(tables_dir, "pickups"), work)

@@ -1,7 +1,8 @@
 """The item feed as a stream: ingest, exact counts, reservoir sample, sticky counts.
 
-All jobs share one front end: the raw feed is read as a stream, items are parsed, and replayed
-positions are dropped with a keyed de-duplication on ``seq`` whose state lives in the checkpoint.
+All jobs share one front end: the raw feed is read as a stream and items are parsed. Jobs that count
+drop replayed positions with a keyed de-duplication on ``seq`` whose state lives in the checkpoint;
+jobs that keep a bounded set of positions recognise replays by that set and need no such state.
 Each micro-batch then updates small snapshot tables (see ``Snapshots``); a re-run batch rewrites
 its own version, so a restart from the checkpoint neither loses nor double counts anything.
 
@@ -10,7 +11,9 @@ its own version, so a restart from the checkpoint neither loses nor double count
   fixed per position, so the result is the same uniform sample as the table form whatever the
   batch sizes, and later batches are not favoured.
 * Sticky sampling keeps a row only for admitted items: the first admitted position and the count
-  of occurrences at or after it. The admission rate is ``r / n`` for a declared stream length n.
+  of occurrences met since. The admission rate is ``r / n`` for a declared stream length n.
+* The report on the first n occurrences keeps the n smallest positions. A late row that belongs among
+  them takes its place and the largest position leaves, so arrival order does not matter.
 """
 
 from __future__ import annotations
@@ -25,12 +28,16 @@ from rarepoint.operators import frequent
 from rarepoint.operators.frequent import FrequencyParams
 from rarepoint.operators.ordering import first_n
 from rarepoint.streaming.source import Snapshots, stream_table
-from rarepoint.workdir import fresh_folder
 
 
-def _feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+def _feed_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None, unique: bool = True
+) -> DataFrame:
+    """The raw feed; with ``unique``, replayed positions are dropped, which keeps every position
+    read so far in the stream's state."""
     raw = stream_table(spark, source, max_files_per_trigger=max_files_per_trigger)
-    return raw.select("seq", "item", "arrived_at").dropDuplicates(["seq"])
+    raw = raw.select("seq", "item", "arrived_at")
+    return raw.dropDuplicates(["seq"]) if unique else raw
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -126,10 +133,17 @@ def merge_sticky(
             .groupBy("item")
             .agg(F.min("first_seq").alias("first_seq"))
         )
-    # Tracked items number about r in expectation; the table is small by construction.
+    # An item tracked before this batch counts all it meets, late rows too; a new one counts from its
+    # admission on. Tracked items number about r in expectation; the table is small by construction.
+    known = old.select("item", F.lit(True).alias("known")) if old is not None else None
+    tracked = (
+        firsts.withColumn("known", F.lit(None).cast("boolean"))
+        if known is None
+        else firsts.join(known, "item", "left")
+    )
     counted = (
-        batch_occ.join(F.broadcast(firsts), "item")
-        .where(F.col("seq") >= F.col("first_seq"))
+        batch_occ.join(F.broadcast(tracked), "item")
+        .where(F.col("known").isNotNull() | (F.col("seq") >= F.col("first_seq")))
         .groupBy("item")
         .agg(F.count(F.lit(1)).alias("est_freq"))
     )
@@ -152,9 +166,10 @@ def _summary_stream(
     work_dir: str,
     update,
     max_files_per_trigger: int | None,
+    unique: bool = True,
 ) -> Snapshots:
     snaps = Snapshots(spark, f"{work_dir}/snapshots")
-    stream = _feed_stream(spark, source, max_files_per_trigger)
+    stream = _feed_stream(spark, source, max_files_per_trigger, unique)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         occ = _occurrences(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -194,10 +209,10 @@ def stream_reservoir_sample(
 
     def update(snaps: Snapshots, occ: DataFrame, batch_id: int, prev: int | None) -> None:
         drawn = occ.withColumn("u", uniform_draw(params.seed, frequent.RESERVOIR, F.col("seq")))
-        local = drawn.orderBy("u", "seq").limit(params.m)
-        snaps.write("sample", merge_sample(snaps.read("sample", prev), local, params.m), batch_id)
+        snaps.write("sample", merge_sample(snaps.read("sample", prev), drawn, params.m), batch_id)
 
-    snaps = _summary_stream(spark, source, work_dir, update, max_files_per_trigger)
+    # A replayed position has the draw it had before: it is in the sample already or falls out again.
+    snaps = _summary_stream(spark, source, work_dir, update, max_files_per_trigger, unique=False)
     out = snaps.latest("sample")
     if out is None:
         return spark.createDataFrame([], "seq long, item long")
@@ -234,68 +249,34 @@ def stream_frequent_items(
     params: FrequencyParams = FrequencyParams(),
     max_files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Feed the first n valid occurrences to all three summaries in one pass.
+    """Exact, reservoir and sticky frequent items of the n valid occurrences with the smallest
+    positions, from one pass over the feed.
 
-    The exact histogram, the reservoir, the sticky table and the number of occurrences taken are
-    committed together for each batch. Once n occurrences are taken, later batches change
-    nothing. Returns the flagged report ``method, item, flag`` and the sizes
-    ``method, structure_size, n_reported``.
+    The state is those occurrences, at most n rows, committed once per batch; all three summaries are
+    taken from it, so they always agree. Positions have gaps and rows arrive late, so only the end of
+    the input settles which occurrences belong; the stream is read to its end. Returns the flagged
+    report ``method, item, flag`` and the sizes ``method, structure_size, n_reported``.
     """
-    rate = params.r / float(n)
 
     def update(snaps: Snapshots, occ: DataFrame, batch_id: int, prev: int | None) -> None:
-        seen_df = snaps.read("taken", prev)
-        seen = seen_df.collect()[0]["taken"] if seen_df is not None else 0
-        if seen >= n:
-            for name in ("hist", "sample", "sticky", "taken"):
-                snaps.write(name, snaps.read(name, prev), batch_id)
-            return
-        room = n - seen
-        take = first_n(occ, "seq", room)
-        count = take.count()
-        hist = merge_counts(snaps.read("hist", prev), frequent.item_histogram(take), ["item"], "freq")
-        drawn = take.withColumn("u", uniform_draw(params.seed, frequent.RESERVOIR, F.col("seq")))
-        sample = merge_sample(snaps.read("sample", prev), drawn.orderBy("u", "seq").limit(params.m),
-                              params.m)
-        sticky = merge_sticky(snaps.read("sticky", prev), take, rate, params.seed)
-        snaps.write("hist", hist, batch_id)
-        snaps.write("sample", sample, batch_id)
-        snaps.write("sticky", sticky, batch_id)
-        snaps.write("taken", spark.createDataFrame([(seen + count,)], "taken long"), batch_id)
-
-    snaps = _summary_stream(spark, source, work_dir, update, max_files_per_trigger)
-    last = snaps.latest_before(None)
-    if last is None:
-        empty_report = spark.createDataFrame([], "method string, item long, flag string")
-        return empty_report, frequent_sizes_empty(spark, params)
-    hist = snaps.read("hist", last)
-    sample = snaps.read("sample", last)
-    sticky = snaps.read("sticky", last)
-    total = snaps.read("taken", last).select(F.col("taken").alias("N"))
-    exact = hist.crossJoin(F.broadcast(total)).where(
-        F.col("freq") >= F.lit(params.phi) * F.col("N")
-    ).select("item", "freq")
-    sample_items = frequent.reservoir_frequent_items(sample)
-    sticky_items = frequent.sticky_frequent_items(
-        sticky.select("item", "est_freq"), params.phi, params.epsilon, total
+        old = snaps.read("prefix", prev)
+        both = occ if old is None else old.unionByName(occ)
+        snaps.write("prefix", first_n(both.dropDuplicates(["seq"]), "seq", n), batch_id)
+
+    snaps = _summary_stream(spark, source, work_dir, update, max_files_per_trigger, unique=False)
+    prefix = snaps.latest("prefix")
+    if prefix is None:
+        prefix = spark.createDataFrame([], "seq long, item long")
+    hist = frequent.item_histogram(prefix)
+    total = frequent.occurrence_count(prefix)
+    exact = frequent.frequent_items(prefix, params.phi, total=total)
+    sample_items = frequent.reservoir_frequent_items(
+        frequent.reservoir_sample(prefix, params.m, params.seed)
     )
+    estimates = frequent.sticky_counts(prefix, params.r, params.seed, n=n)
+    sticky_items = frequent.sticky_frequent_items(estimates, params.phi, params.epsilon, total)
     flags = frequent.flag_estimates(exact, sample_items, sticky_items)
     report = exact.select(
         F.lit(frequent.EXACT).alias("method"), "item", F.lit("+").alias("flag")
     ).unionByName(flags.select("method", "item", "flag"))
-    sizes = frequent.summary_sizes(
-        hist, exact, params.m, sample_items, sticky.select("item", "est_freq"), sticky_items
-    )
-    return report, sizes
-
-
-def frequent_sizes_empty(spark: SparkSession, params: FrequencyParams) -> DataFrame:
-    return spark.createDataFrame(
-        [(frequent.EXACT, 0, 0), (frequent.RESERVOIR, params.m, 0), (frequent.STICKY, 0, 0)],
-        "method string, structure_size long, n_reported long",
-    )
-
-
-def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a stream job under the session's checkpoint folder."""
-    return fresh_folder(spark, name)
+    return report, frequent.summary_sizes(hist, exact, params.m, sample_items, estimates, sticky_items)

@@ -116,6 +116,25 @@ def test_stream_frequent_items_stops_at_n(spark, data_root, scratch):
     assert {r["method"] for r in sizes.collect()} == {"exact", "reservoir", "sticky"}
 
 
+def test_late_rows_take_their_place_among_the_first_n(spark, scratch):
+    # Made-up feed: positions 11 to 20 arrive first, 1 to 10 after them, and one file comes twice.
+    early, late = [(s, "7") for s in range(11, 21)], [(s, "3") for s in range(1, 11)]
+    for name, batches in {"late": [early, late], "replayed": [early, late, early]}.items():
+        src = os.path.join(scratch, name)
+        for k, rows in enumerate(batches):
+            df = spark.createDataFrame(rows, "seq long, item string")
+            df = df.selectExpr("*", "timestamp_ntz'2026-04-06 08:00:00' AS arrived_at")
+            df.coalesce(1).write.mode("append").parquet(src)
+        for n, want in ((10, {3: 10}), (14, {3: 10, 7: 4}), (50, {3: 10, 7: 10})):
+            report, sizes = items.stream_frequent_items(
+                spark, src, os.path.join(scratch, f"{name}-{n}"), n=n, max_files_per_trigger=1
+            )
+            assert {r["item"] for r in report.where("method = 'exact'").collect()} == set(want)
+            found = {r["method"]: (r["structure_size"], r["n_reported"]) for r in sizes.collect()}
+            assert found["exact"] == (len(want), len(want))
+            assert found["reservoir"][0] == 15
+
+
 def test_stream_cells_match_table(spark, data_root, scratch):
     pickups = spark.read.parquet(os.path.join(data_root, "odd", "pickups.parquet"))
     src = os.path.join(scratch, "src")
