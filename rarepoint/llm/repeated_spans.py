@@ -6,7 +6,7 @@ the same text too. Listing every string of every text would take one row per byt
 1. Within each span, the ``GRAM``-byte substring with the smallest hash is the span's anchor (the last
    one, if several are equal). Equal spans have equal anchors wherever they stand, and neighbouring
    spans mostly share theirs, so a text becomes a list of runs of spans with one anchor: about one row
-   per 75 bytes.
+   per 80 bytes.
 2. Runs whose anchor occurs once hold no repeated span. Of the others, runs with equal content are
    repeated as a whole.
 3. What is left are runs that share an anchor but differ in content, as at the edges of a copied
@@ -38,12 +38,13 @@ from rarepoint.plans.tables import load
 from rarepoint.workdir import fresh_folder
 
 SPAN = 200
-GRAM = 50
+GRAM = 40
 GROUP = 16
 PIECE = 1 << 18  # spans hashed together
 PLACES = np.uint64((1 << 20) - 1)  # enough for the places in a piece
 
-RUNS = "doc long, anchor long, content long, first int, last int, place int"
+# The last span and the anchor's place are counted from the run's first span; small numbers pack well.
+RUNS = "doc long, anchor long, content long, first int, more int, ahead int"
 CUTTINGS = "anchor long, doc long, first int, last int, place int, alone boolean, bytes binary"
 CORES = "anchor long, core long, content long, doc long, first int, part int, begin int, end int"
 SPANS = "anchor long, span long, doc long, start int"
@@ -122,8 +123,9 @@ def _list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc, text in zip(batch["doc"], batch["text"], strict=True):
-            for anchor, *others in anchor_runs(_as_bytes(text), rolling):
-                rows.append((np.full(len(anchor), doc), anchor, *others))
+            for anchor, content, first, last, place in anchor_runs(_as_bytes(text), rolling):
+                same = np.full(len(anchor), doc)
+                rows.append((same, anchor, content, first, last - first, place - first))
         yield _frame(rows, RUNS)
 
 
@@ -202,7 +204,15 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     runs = stored(long_texts.select("doc", "text").mapInPandas(_list_runs, RUNS), f"{folder}/runs")
 
     seen = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1")
-    runs = stored(runs.join(seen.select("anchor"), "anchor"), f"{folder}/shared")
+    shared = runs.join(seen.select("anchor"), "anchor").select(
+        "doc",
+        "anchor",
+        "content",
+        "first",
+        (F.col("first") + F.col("more")).alias("last"),
+        (F.col("first") + F.col("ahead")).alias("place"),
+    )
+    runs = stored(shared, f"{folder}/shared")
     contents = runs.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "first", "last", "place")).alias("one")
     )
