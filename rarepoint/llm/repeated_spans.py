@@ -33,7 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarepoint.llm.storage import stored
+from rarepoint.llm.storage import remove_own, stored
 from rarepoint.plans.tables import load
 from rarepoint.workdir import fresh_folder
 
@@ -213,6 +213,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         (F.col("first") + F.col("ahead")).alias("place"),
     )
     runs = stored(shared, f"{folder}/shared")
+    remove_own(docs.sparkSession, folder, "runs")  # the largest table; nothing reads it any more
     contents = runs.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "first", "last", "place")).alias("one")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:
@@ -19,3 +19,9 @@ def file_store(uri: str) -> tuple[fs.FileSystem, str]:
     if "://" in uri or uri.startswith("file:"):
         return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
     return fs.LocalFileSystem(), uri
+
+
+def remove_own(spark: SparkSession, folder: str, name: str) -> None:
+    """Remove table ``name`` that this run wrote into ``folder``, a folder it made for itself."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
