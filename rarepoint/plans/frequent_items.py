@@ -15,6 +15,7 @@ from rarepoint.operators.frequent import FrequencyParams
 from rarepoint.operators.ordering import first_n
 from rarepoint.plans.tables import load
 from rarepoint.sources import items
+from rarepoint.workdir import checkpoint
 
 PARAMS = FrequencyParams(phi=0.07, epsilon=0.06, delta=0.1, seed=42)
 
@@ -72,7 +73,8 @@ def feed_sticky_items(
 
 
 def summaries(occ: DataFrame, params: FrequencyParams):
-    """All three summaries of one occurrence table."""
+    """All three summaries of one occurrence table, which is read once."""
+    occ = checkpoint(occ.select("seq", "item"))
     total = frequent.occurrence_count(occ)
     hist = frequent.item_histogram(occ)
     exact = frequent.frequent_items(occ, params.phi, total=total)
