@@ -244,6 +244,7 @@ def kcenter_centers(
 ) -> DataFrame:
     """Round two: traversal of the union of round-one picks: ``rank, id, coords...``."""
     core = kcenter_coreset(points, k, l, coords, vector, max_group_points).drop("bucket", "rank")
+    core = checkpoint(core)  # round two counts and traverses these picks
     # The coreset holds at most K*L points, so one traversal group is bounded by the parameters.
     return farthest_first(core, k, coords=coords, vector=vector,
                           max_group_points=max(max_group_points, check_k(k) * check_k(l, "L")))

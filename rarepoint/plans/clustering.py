@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rarepoint.operators import exact, grid, kcenter
 from rarepoint.plans.pickup_outliers import pickup_points
 from rarepoint.plans.tables import load
+from rarepoint.workdir import checkpoint
 
 K = 200
 L = 16
@@ -111,11 +112,16 @@ SWEEP_K = (10, 50, 200, 1000)
 def pickup_kcenter_sweep(
     spark: SparkSession, tables_dir: str, ks=SWEEP_K, l: int = L, m: int = M
 ) -> DataFrame:
-    """Per K: the radius and the self-tuned grid counts (null when the radius is 0)."""
-    pts = pickup_points(spark, tables_dir).persist()
+    """Per K: the radius and the self-tuned grid counts (null when the radius is 0).
+
+    A traversal for a smaller K is the beginning of one for a larger K, so round one runs once.
+    """
+    pts = checkpoint(pickup_points(spark, tables_dir))
+    picks = checkpoint(kcenter.kcenter_coreset(pts, max(ks), l))
     parts = []
     for k in ks:
-        centers = kcenter.kcenter_centers(pts, k, l)
+        core = picks.where(F.col("rank") <= kcenter.check_k(k)).drop("bucket", "rank")
+        centers = kcenter.farthest_first(core, k)
         r = learned_radius(kcenter.assign_centers(pts, centers))
         if r is not None and r > 0:
             s = grid.approx_outlier_summary(pts, r, m)
