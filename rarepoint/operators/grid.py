@@ -81,13 +81,19 @@ def assign_cells(points: DataFrame, d: float, rounding: str = "floor") -> DataFr
 
 
 def cell_counts(
-    points: DataFrame, d: float, rounding: str = "floor", by: Sequence[str] = ()
+    points: DataFrame,
+    d: float,
+    rounding: str = "floor",
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
-    """One row per non-empty cell: ``by..., i, j, size``."""
+    """One row per non-empty cell: ``by..., i, j, size``. With ``weight``, a row of ``points`` stands
+    for as many points as that column says."""
+    weights = [weight] if weight else []
     return (
-        assign_cells(points.select(*by, "x", "y"), d, rounding)
+        assign_cells(points.select(*by, "x", "y", *weights), d, rounding)
         .groupBy(*by, "i", "j")
-        .agg(F.count(F.lit(1)).alias("size"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("size"))
     )
 
 

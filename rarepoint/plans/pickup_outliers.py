@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rarepoint.operators import exact, grid, kcenter
 from rarepoint.plans.tables import load
 from rarepoint.sources.pickups import clean_pickups, clean_pickups_with, pickup_rejects
+from rarepoint.workdir import checkpoint
 
 D = 0.02
 M = 10
@@ -130,9 +131,11 @@ def pickup_outlier_agreement(
 
 def outlier_counts(points: DataFrame, d: float, m: int) -> DataFrame:
     """One row: ``n_points, exact_outliers, sure_outliers, uncertain_points``."""
-    n = points.agg(F.count(F.lit(1)).cast("long").alias("n_points"))
-    ex = exact.count_outliers(points, d, m)
-    approx = grid.approx_outlier_summary(points, d, m)
+    coords = checkpoint(exact.weighted_coordinates(points))
+    n = coords.agg(F.coalesce(F.sum("w"), F.lit(0)).cast("long").alias("n_points"))
+    ex = exact.outlier_total(exact.sparse_coordinates(coords, d, m))
+    hoods = grid.cell_neighborhoods(grid.cell_counts(coords, d, weight="w"))
+    approx = grid.class_totals(hoods, m)
     return n.crossJoin(ex).crossJoin(approx).select(
         "n_points", "exact_outliers", "sure_outliers", "uncertain_points"
     )
@@ -156,19 +159,20 @@ def outlier_sweep_over(points: DataFrame, ds=SWEEP_D, ms=SWEEP_M) -> DataFrame:
     """
     spark = points.sparkSession
     mtab = spark.createDataFrame([(int(m),) for m in ms], "m int")
-    n = points.agg(F.count(F.lit(1)).cast("long").alias("n_points"))
+    coords = checkpoint(exact.weighted_coordinates(points))
+    n = coords.agg(F.coalesce(F.sum("w"), F.lit(0)).cast("long").alias("n_points"))
     parts = []
     mmax = max(int(m) for m in ms)
     for d in ds:
         d = float(d)
-        balls = exact.outlier_coordinates(points, d, mmax)
+        balls = exact.sparse_coordinates(coords, d, mmax)
         ex = (
             balls.crossJoin(F.broadcast(mtab))
             .where(F.col("neighbors") <= F.col("m"))
             .groupBy("m")
             .agg(F.sum("w").cast("long").alias("exact_outliers"))
         )
-        hoods = grid.cell_neighborhoods(grid.cell_counts(points, d))
+        hoods = grid.cell_neighborhoods(grid.cell_counts(coords, d, weight="w"))
         approx = (
             hoods.crossJoin(F.broadcast(mtab))
             .groupBy("m")
@@ -208,11 +212,11 @@ def pickup_outlier_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_outlier_counts(points: DataFrame, d: float, m: int) -> DataFrame:
     """Per ``day`` group, each day its own point set."""
     by = ("day",)
-    n = points.groupBy("day").agg(F.count(F.lit(1)).cast("long").alias("n_points"))
-    ex = exact.count_outliers(points, d, m, by=by)
-    approx = grid.class_totals(
-        grid.cell_neighborhoods(grid.cell_counts(points, d, by=by), by=by), m, by=by
-    )
+    coords = checkpoint(exact.weighted_coordinates(points, by))
+    n = coords.groupBy("day").agg(F.sum("w").cast("long").alias("n_points"))
+    ex = exact.outlier_total(exact.sparse_coordinates(coords, d, m, by), by)
+    cells = grid.cell_counts(coords, d, by=by, weight="w")
+    approx = grid.class_totals(grid.cell_neighborhoods(cells, by=by), m, by=by)
     return n.join(ex, "day", "left").join(approx, "day", "left").select(
         "day",
         "n_points",

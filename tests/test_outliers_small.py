@@ -123,3 +123,17 @@ def test_grouped_outlier_counts(spark):
     for req, d, m in [(1, 1.0, 2), (2, 0.5, 1)]:
         truth = ball_counts([(x, y) for _, x, y in base], d)
         assert got.get(req, 0) == sum(1 for c in truth if c <= m)
+
+
+def test_daily_counts_are_those_of_each_day_alone(spark):
+    from rarepoint.plans.pickup_outliers import daily_outlier_counts
+
+    # Made-up points on a coarse lattice, so that many share a coordinate.
+    rows = [(i, (i * 7 % 23) / 4, (i * i % 19) / 4, "ab"[i % 3 == 0]) for i in range(150)]
+    df = spark.createDataFrame(rows, "id long, x double, y double, day string")
+    got = {r["day"]: tuple(r)[1:] for r in daily_outlier_counts(df, 0.6, 3).collect()}
+    for day in "ab":
+        pts = [(x, y) for _, x, y, d in rows if d == day]
+        near = [sum((x - a) ** 2 + (y - b) ** 2 <= 0.6 * 0.6 for a, b in pts) for x, y in pts]
+        grids = grid.approx_outlier_summary(df.where(df["day"] == day), 0.6, 3).first()
+        assert got[day] == (len(pts), sum(n <= 3 for n in near), *grids)
