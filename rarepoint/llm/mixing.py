@@ -7,9 +7,11 @@ of one source share their tilt, so the sum over documents in its gradient is the
 count times exp(lambda_s); that sum is one distributed aggregate and the iterations run on it, one
 source per row.
 
-Rates become whole copies: every document is taken floor(rate) times, and documents in a fixed
-random order get one more copy until the source's remaining words are spent. A few single
-documents are then flipped to close the last gap.
+Rates become whole copies: every document is taken floor(rate) times, and some get one more copy to
+spend the source's remaining words. How many of each size do is settled from the longest documents to
+the shortest: all lengths get the same share, and what a long document takes too much or too little is
+made up by shorter ones. So the words miss the target by no more than half a document that all shorter
+ones together cannot outweigh. Among documents of one size a fixed random order decides.
 
 Nulls and odd rows: a null text has no words; the null source is a source of its own, ordered last;
 rows that repeat an id count as documents of their own; a table without words gives targets of
@@ -30,7 +32,7 @@ WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 NEWTON_STEPS = 60
 ORDER_BUCKETS = 4096
-CLOSING_FLIPS = 3
+SIZE_BLOCK = 256
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:
@@ -91,25 +93,65 @@ def newton_rate(source_size: Column, target: Column, steps: int = NEWTON_STEPS)
     return F.when((source_size > 0) & (target > 0), F.exp(tilt)).otherwise(F.lit(0.0))
 
 
-def _close_gap(state: DataFrame) -> DataFrame:
-    """Flip, per source, the one document that brings the extra words nearest to the aim."""
-    open_words = state.groupBy("source_key").agg(
-        F.first("extra_aim").alias("aim"),
-        F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0)).alias("spent"),
+def _deal_size(state: Column, group: Column) -> Column:
+    """Settle how many documents of one size get one more copy, and carry on what is left."""
+    size, documents = group["size"], group["documents"]
+    due = state["due"] + documents * state["aim"] / state["words"]
+    wanted = F.floor(due + 0.5)
+    words = state["words"] - documents * size
+    # Between these numbers the shorter documents can still spend what is left.
+    least = F.ceil((state["aim"] - words) / size - 1e-9)
+    most = F.floor(state["aim"] / size + 1e-9)
+    nearer = F.when(state["aim"] - most * size - words <= least * size - state["aim"], most).otherwise(least)
+    extra = F.when(least > most, nearer).otherwise(F.least(F.greatest(wanted, least), most))
+    extra = F.least(F.greatest(extra, F.lit(0)), documents)
+    return F.struct(
+        (state["aim"] - extra * size).alias("aim"),
+        words.alias("words"),
+        (due - wanted).alias("due"),
+        state["blocks"].alias("blocks"),
+        F.concat(state["block"], F.array(extra)).alias("block"),
+    )
+
+
+def _deal_extra(groups: DataFrame) -> DataFrame:
+    """``source_key, size, dealt``: how many documents of each size get one more copy.
+
+    ``groups`` has ``source_key, extra_aim, size, documents``, one row per source and size. Results are
+    gathered in blocks, as appending to one long array copies it every time.
+    """
+    none = F.array().cast("array<bigint>")
+    start = F.struct(
+        F.col("extra_aim").alias("aim"),
+        F.col("words"),
+        F.lit(0.0).alias("due"),
+        F.array().cast("array<array<bigint>>").alias("blocks"),
+        none.alias("block"),
+    )
+
+    def close_block(state: Column) -> Column:
+        blocks = F.concat(state["blocks"], F.array(state["block"])).alias("blocks")
+        return F.struct(*[state[c].alias(c) for c in ("aim", "words", "due")], blocks, none.alias("block"))
+
+    blocks = F.transform(
+        F.sequence(F.lit(1), F.size("sizes"), F.lit(SIZE_BLOCK)),
+        lambda first: F.slice("sizes", first, SIZE_BLOCK),
     )
-    step = F.when(F.col("extra"), -F.col("size")).otherwise(F.col("size"))
-    gap = F.col("aim") - F.col("spent")
-    flips = (
-        state.join(open_words, "source_key")
-        .where(F.abs(gap - step) < F.abs(gap))
-        .groupBy("source_key")
-        .agg(F.min(F.struct(F.abs(gap - step), F.xxhash64("doc_id"), F.col("row"))).alias("best"))
-        .select(F.col("best.row").alias("row"), F.lit(True).alias("flip"))
+    dealt = F.aggregate(
+        blocks,
+        start,
+        lambda state, block: F.aggregate(block, state, _deal_size, close_block),
+        lambda state: F.flatten(state["blocks"]),
     )
     return (
-        state.join(flips, "row", "left")
-        .withColumn("extra", F.col("extra") != F.coalesce("flip", F.lit(False)))
-        .drop("flip")
+        groups.groupBy("source_key")
+        .agg(
+            F.first("extra_aim").alias("extra_aim"),
+            F.sum(F.col("size") * F.col("documents")).alias("words"),
+            F.sort_array(F.collect_list(F.struct("size", "documents")), asc=False).alias("sizes"),
+        )
+        .select("source_key", F.explode(F.arrays_zip("sizes", dealt.alias("dealt"))).alias("one"))
+        .select("source_key", "one.sizes.size", "one.dealt")
     )
 
 
@@ -131,25 +173,33 @@ def mix(
         )
         .drop("rate")
     )
+    dealt = _deal_extra(
+        sizes.where("size > 0")
+        .groupBy("source_key", "size")
+        .agg(F.count(F.lit(1)).alias("documents"))
+        .join(plan.select("source_key", "extra_aim"), "source_key")
+    )
+    # A document's place among those of its size: its place in a bucket after all earlier buckets.
     order = F.xxhash64("doc_id", F.lit("mix"))
-    dealt = sizes.withColumn("bucket", F.pmod(order, F.lit(buckets)))
-    bucket_sums = dealt.groupBy("source_key", "bucket").agg(F.sum("size").alias("words"))
-    earlier = Window.partitionBy("source_key").orderBy("bucket").rowsBetween(
+    group = ["source_key", "size", "bucket"]
+    placed = sizes.withColumn("bucket", F.pmod(order, F.lit(buckets))).withColumn(
+        "place", F.row_number().over(Window.partitionBy(*group).orderBy(order, "doc_id", "row"))
+    )
+    earlier = Window.partitionBy("source_key", "size").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    starts = bucket_sums.select(
-        "source_key", "bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start")
+    open_places = (
+        placed.groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("documents"))
+        .withColumn("start", F.coalesce(F.sum("documents").over(earlier), F.lit(0)))
+        .join(dealt, ["source_key", "size"])
+        .select(*group, (F.col("dealt") - F.col("start")).alias("open"))
     )
-    inside = Window.partitionBy("source_key", "bucket").orderBy(order, "doc_id", "size", "row")
     state = (
-        dealt.withColumn("upto", F.sum("size").over(inside))
-        .join(starts, ["source_key", "bucket"])
+        placed.join(open_places, group, "left")
         .join(plan, "source_key")
-        .withColumn("extra", F.col("start") + F.col("upto") <= F.col("extra_aim") + 1e-6)
-        .drop("bucket", "start", "upto")
+        .withColumn("extra", F.col("place") <= F.coalesce("open", F.lit(0)))
     )
-    for _ in range(CLOSING_FLIPS):
-        state = _close_gap(checkpoint(state))
     copies = F.col("base") + F.col("extra").cast("long")
     return state.select(
         "doc_id",

@@ -70,6 +70,24 @@ def test_mix_meets_targets(spark):
         assert got.loc[size[source], "taken"] == pytest.approx(aim, abs=5)
 
 
+@pytest.mark.parametrize("long_words", [300, 900, 2700])
+def test_mix_meets_targets_beside_one_long_document(spark, long_words):
+    # 60 sources each; short documents alone, or with the long one, can meet every target.
+    draw = random.Random(long_words)
+    rows = []
+    for source in range(60):
+        sizes = [long_words, *(draw.randrange(5, 40) for _ in range(120))]
+        rows += [(1000 * source + k, "w " * n, f"{source:02}") for k, n in enumerate(sizes)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    found["source"] = found["doc_id"] // 1000
+    got = found.groupby("source").agg({"target": "first", "taken": "sum"})
+    assert len(got) == 60 and (got["taken"] - got["target"]).abs().max() <= 20
+    # Short documents are copied alike, whatever their length.
+    short = found[found["size"] < 40]
+    rates = short.groupby(["source", short["size"] < 20])["copies"].mean().unstack()
+    assert (rates[True] - rates[False]).abs().mean() < 0.05
+
+
 def test_page_text():
     # Made-up page with everything an article is not.
     html = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header>
