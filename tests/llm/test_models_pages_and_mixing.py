@@ -100,6 +100,24 @@ def test_page_text():
     assert main_text.page_blocks(None) == (False, [])
 
 
+@pytest.mark.parametrize(
+    "name", ["site has-sidebar", "no-sidebar", "comments-closed", "nav-open", "sidebar", "content menu"]
+)
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_named_wrapper_keeps_its_article(name, tag):
+    # Made-up pages: only the wrapper's class differs.
+    html = f"""<p>Home</p><div class="{name}"><div><{tag}><p>The story</p><div class="share-buttons">Send
+    </div><ol class=comment-list><article>Me too</article></ol></{tag}></div></div>"""
+    assert main_text.page_blocks(html) == (True, ["The story"])
+
+
+def test_articles_in_named_parts_are_not_the_main_text():
+    # Made-up page: each comment is marked as an article of its own.
+    comments = "<div id=comments class=comments-area><article>Me too</article></div>"
+    assert main_text.page_blocks(f"<article>Story</article>{comments}") == (True, ["Story"])
+    assert main_text.page_blocks(f"<p>A longer story</p>{comments}") == (False, ["A longer story"])
+
+
 def test_unmarked_pages_lose_what_their_host_repeats(spark):
     shared = "<p>all rights reserved by the makers of this very site</p>"
     rows = [(k, f"http://h.example/{k}", f"<p>own words {k} number {k}</p>{shared}") for k in range(5)]
