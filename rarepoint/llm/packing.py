@@ -47,6 +47,7 @@ class WordTokens(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(STOPS)
@@ -54,6 +55,8 @@ class WordTokens(dict):
             found = self[stem] + self[word[len(stem) :]]
         elif word.isascii() and word.isalpha() and not word.islower():
             found = self[word.lower()]
+        elif word.isascii() and word.isalpha():  # nothing to normalise or to split
+            found = token_bytes([token.id for token in self.model.tokenize(word)])
         else:
             found = token_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if len(word) <= CACHED_LENGTH:
