@@ -6,8 +6,8 @@ k + 1. These are counted by group, and only occurrences of frequent groups take
 
 The relation lies in blocks of whole documents, so the merge join needs no shuffle: an occurrence's neighbour
 is the next entry of its block, and one mark stands for any gap. A block numbers its groups itself. Only its
-counts per group move through the cluster; the ids of the frequent groups come back to the block by a join.
-So a phrase that a third of all rows hold is one entry per block.
+counts per group move through the cluster, once; those of frequent groups come back to their blocks. So a
+phrase that a third of all rows hold is one entry per block.
 
 Nulls and odd rows: a null text has no words; a null language is ``und``; ids are not used, so repeated rows
 count as often as they are stored; a very long text is a block of its own; other columns are ignored; an
@@ -35,8 +35,9 @@ MAX_WORDS = 4
 PER_LANGUAGE = 2000
 SCALE = 2_000_000
 KEPT_SHARE = 80  # percent of a phrase's occurrences that make a longer phrase replace it
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 3 << 19
 ROW_ENTRIES = 1 << 16
+GROUP_BITS = 28  # of a group's place, for its number within its block
 
 GAP = -1
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -79,7 +80,7 @@ def _read_words(block_words: int):
     """The relation of single words, in blocks of so many words or one longer text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = count(TaskContext.get().partitionId() << 32)
+        blocks = count(TaskContext.get().partitionId() << 15)
 
         def fresh():
             numbers = count()
@@ -119,7 +120,7 @@ def _extend(key: tuple, relation: pa.Table, frequent: pa.Table) -> pa.Table:
         return BLOCK_SCHEMA.empty_table()
     entries = relation.sort_by("part")["entries"].combine_chunks().flatten().to_numpy()
     ids = np.full(entries.max(initial=0) + 2, GAP, np.int64)  # the last one is for gaps
-    ids[frequent["number"].to_numpy()] = frequent["id"].to_numpy()
+    ids[frequent["place"].to_numpy() & (1 << GROUP_BITS) - 1] = frequent["id"].to_numpy()
     entries = _close_gaps(np.where(ids[entries] == GAP, GAP, entries))
     first, second = entries[:-1], entries[1:]
     both = (first != GAP) & (second != GAP)
@@ -133,10 +134,11 @@ def _extend(key: tuple, relation: pa.Table, frequent: pa.Table) -> pa.Table:
 
 
 def _groups(relation: DataFrame, *keys: str) -> DataFrame:
-    """``block, number, keys..., n``: each block's groups and their occurrences in it."""
+    """``place, keys..., n``: each block's groups and their occurrences in it."""
     row = F.posexplode(F.arrays_zip(*keys, "n")).alias("k", "group")
+    number = F.col("part").cast("long") * ROW_ENTRIES + F.col("k")
     return relation.where("n is not null").select("block", "part", row).select(
-        "block", (F.col("part") * ROW_ENTRIES + F.col("k")).alias("number"), "group.*"
+        (F.shiftleft("block", GROUP_BITS) + number).alias("place"), "group.*"
     )
 
 
@@ -156,9 +158,13 @@ def frequent_phrases(
     n_words = stored(_groups(relation, "lang").groupBy("lang").agg(F.sum("n").alias("n")), f"{folder}/n")
     keys, phrases = ["lang", "word"], []
     for words in range(1, max_words + 1):
-        groups = _groups(relation, *keys)
-        counted = groups.groupBy(*keys).agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
-        found = stored(counted.withColumn("id", F.monotonically_increasing_id()), f"{folder}/groups-{words}")
+        same = Window.partitionBy(*keys)
+        counted = _groups(relation, *keys).select(
+            "place", *keys, F.sum("n").over(same).alias("f"), F.min("place").over(same).alias("id")
+        )
+        found = stored(counted.where(F.col("f") >= min_count), f"{folder}/groups-{words}")
+        frequent = found.select(F.shiftright("place", GROUP_BITS).alias("block"), "place", "id")
+        found = found.where("place = id")
         if words == 1:
             named = found.select("id", "lang", F.col("word").alias("phrase"), "f")
         else:
@@ -170,7 +176,6 @@ def frequent_phrases(
             named = stored(named, f"{folder}/phrases-{words}")
         phrases.append(named)
         if words < max_words:
-            frequent = groups.join(found, keys).select("block", "number", "id")
             entries = spark.read.parquet(f"{folder}/relation-{words}").where("entries is not null")
             entries = entries.select("block", "part", "entries")
             extended = entries.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(_extend, BLOCK)
