@@ -37,6 +37,8 @@ SCALE = 2_000_000
 KEPT_SHARE = 80  # percent of a phrase's occurrences that make a longer phrase replace it
 BLOCK_WORDS = 3 << 19
 ROW_ENTRIES = 1 << 16
+# A block has many groups but few ids of shorter ones, each of which its files then hold once.
+IDS_REPEAT = {"parquet.dictionary.page.size": 1 << 23}
 GROUP_BITS = 28  # of a group's place, for its number within its block
 
 GAP = -1
@@ -179,7 +181,7 @@ def frequent_phrases(
             entries = spark.read.parquet(f"{folder}/relation-{words}").where("entries is not null")
             entries = entries.select("block", "part", "entries")
             extended = entries.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(_extend, BLOCK)
-            relation = stored(extended, f"{folder}/relation-{words + 1}")
+            relation = stored(extended, f"{folder}/relation-{words + 1}", **IDS_REPEAT)
             remove_own(spark, folder, f"relation-{words}")
             keys = ["first", "second"]
     found = phrases[0].withColumn("words", F.lit(1))

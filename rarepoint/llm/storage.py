@@ -8,9 +8,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
-def stored(df: DataFrame, path: str) -> DataFrame:
+def stored(df: DataFrame, path: str, **options) -> DataFrame:
     """Write the rows as Parquet and read them back, so later steps never repeat earlier work."""
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
