@@ -95,9 +95,9 @@ def test_page_text():
     &amp; small</h1></header><p>One<b>two</b> three<p>Four&nbsp;five<br>six<div id=ad>Buy</div>
     <script>var t="</p>";</script><ul><li>item</ul><section class="comments"><p>Me too</section>
     </article><footer>&copy;</footer>"""
-    marked, blocks = main_text.page_blocks(html)
+    marked, blocks, _ = main_text.page_blocks(html)
     assert marked and blocks == ["Big & small", "Onetwo three", "Four five six", "item"]
-    assert main_text.page_blocks(None) == (False, [])
+    assert main_text.page_blocks(None) == (False, [], [])
 
 
 @pytest.mark.parametrize(
@@ -108,14 +108,52 @@ def test_named_wrapper_keeps_its_article(name, tag):
     # Made-up pages: only the wrapper's class differs.
     html = f"""<p>Home</p><div class="{name}"><div><{tag}><p>The story</p><div class="share-buttons">Send
     </div><ol class=comment-list><article>Me too</article></ol></{tag}></div></div>"""
-    assert main_text.page_blocks(html) == (True, ["The story"])
+    assert main_text.page_blocks(html) == (True, ["The story"], ["Home"])
 
 
 def test_articles_in_named_parts_are_not_the_main_text():
     # Made-up page: each comment is marked as an article of its own.
     comments = "<div id=comments class=comments-area><article>Me too</article></div>"
-    assert main_text.page_blocks(f"<article>Story</article>{comments}") == (True, ["Story"])
-    assert main_text.page_blocks(f"<p>A longer story</p>{comments}") == (False, ["A longer story"])
+    assert main_text.page_blocks(f"<article>Story</article>{comments}") == (True, ["Story"], [])
+    assert main_text.page_blocks(f"<p>A longer story</p>{comments}") == (False, ["A longer story"], [])
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<html><head><title>T</title><meta a=b><body><{0}>The <i>story</i></{0}></body>",
+        "<head><title>T</title><{0}>The story</{0}>",
+        "<body><form action=x><input><div><label>Name</label><{0}>The story</{0}</div><button>Go</button></form>",
+        "<![x[y]]><![if IE]><{0}>The <![endif]>story<!x y></{0}>",
+        "<{0}>The story</{0}><!-- never <p>closed</p> <b>at all",
+        "<{0}>The story</{0}><a href='x",
+        "<!--><{0}>The <!-- a > b --!>story</{0}><?x",
+    ],
+)
+@pytest.mark.parametrize("tag", ["article", "main", "p"])
+def test_broken_pages_keep_their_article(html, tag):
+    # Made-up pages whose markup is incomplete or unusual.
+    assert main_text.page_blocks(html.format(tag))[1] == ["The story"]
+
+
+def test_no_page_stops_the_parser():
+    draw = random.Random(4)
+    parts = ["<", ">", "!", "[", "]", "--", "<!--", "<![", "<!", "</", "<?", "<p ", "a=", "'", '"', "&#", "&#x;", ";"]
+    parts += ["<script>", "</script", "<head>", "<form>", "<title>", "x ", "\0", "<a", "/", "&#99999999;"]
+    for _ in range(4000):
+        main_text.page_blocks("".join(draw.choices(parts, k=draw.randrange(1, 14))))
+
+
+def test_text_around_marked_articles_counts_as_boilerplate(spark):
+    # Made-up host with one page that marks its article, one that does not, and two copies of a third.
+    shared = "<p>all rights reserved by the makers of this very site</p>"
+    copy = "<p>one two three four five six seven eight nine ten</p>"
+    rows = [(1, "http://h/1", f"<article>marked</article>{shared}"), (2, "http://h/2", f"<p>plain</p>{shared}")]
+    rows += [(3, "http://h/3", copy), (4, "http://h/4", copy + "<p>all rights</p>")]
+    found = main_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    text = {r["page_id"]: r["text"] for r in found.collect()}
+    assert text[1] == "marked" and text[2] == "plain" and text[4] == "all rights"
+    assert text[3] == "one two three four five six seven eight nine ten"
 
 
 def test_unmarked_pages_lose_what_their_host_repeats(spark):
