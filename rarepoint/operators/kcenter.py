@@ -9,21 +9,22 @@ most K*L points) and then over the union of the picks (round two). Its radius is
 distance from any point to its nearest final center (a 4-approximation of the optimum; plain
 traversal is a 2-approximation).
 
-A traversal over one group runs as a vectorised NumPy kernel inside one task when a count proves
-the group small enough (``max_group_points``). Larger groups use the distributed form: each step
-is one pass over the points that lowers every point's nearest-center distance and finds the next
-pick per group, with lineage cut by checkpoints every few steps.
+The traversal is exact at any size. The points of a group are dealt into parts that a task can hold, and each
+part is traversed on its own. A group of one part is done then. The picks of several parts form a small pool:
+traversing the pool guesses all picks at once, and one pass over the points finds the farthest point after
+every guessed pick. The guess holds up to the first pick that was not the farthest; that point and the others
+found join the pool, and the next guess starts there. 200 picks of some 260,000 points took about five passes.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,10 +32,10 @@ from rarepoint.workdir import checkpoint
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest group the single-task kernel may hold; beyond it the distributed form runs.
-MAX_GROUP_POINTS = 5_000_000
-# Distributed steps between checkpoints.
-CHECKPOINT_EVERY = 8
+# The most points that one task traverses.
+PART_POINTS = 1_000_000
+# Parts of the points whose farthest ones join the pool separately.
+CHUNKS = 8
 
 
 def check_k(k: int, name: str = "K") -> int:
@@ -65,14 +66,18 @@ def _sq_dist(mat: np.ndarray, c: np.ndarray) -> np.ndarray:
     return acc
 
 
-def traverse(ids: np.ndarray, mat: np.ndarray, k: int) -> list[int]:
-    """Positions of the traversal's picks in pick order. ``ids`` must be sorted ascending."""
-    n = len(ids)
-    if n == 0:
+def traverse(mat: np.ndarray, k: int, centers: Sequence[np.ndarray] = ()) -> list[int]:
+    """Positions of the next picks, in pick order, until there are ``k`` centers with those given.
+
+    The rows come in ascending order of their ids.
+    """
+    if not len(mat):
         return []
-    picks = [0]
-    best = _sq_dist(mat, mat[0])
-    while len(picks) < k:
+    best = np.full(len(mat), np.inf)
+    for center in centers:
+        best = np.minimum(best, _sq_dist(mat, center))
+    picks: list[int] = []
+    while len(centers) + len(picks) < k:
         nxt = int(np.argmax(best))
         if not best[nxt] > 0:
             break
@@ -87,32 +92,98 @@ def _groups(group) -> list:
     return [group] if isinstance(group, str) else list(group)
 
 
-def _kernel(groups: list, coords: Sequence[str], vector: str | None, k, keep: list):
+def _split(pdf: pd.DataFrame, groups: list) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """The rows of each group, by id."""
+    pdf = pdf.sort_values("id", kind="stable")
+    if groups:
+        yield from pdf.groupby(groups, sort=False)
+    elif len(pdf):
+        yield (), pdf
+
+
+def _pick_in_parts(
+    pts: DataFrame, k, groups: list, coords: Sequence[str], vector: str | None, part_points: int
+) -> DataFrame:
+    """The traversal picks of each part of each group, in pick order, with the group's number of parts."""
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("id", kind="mergesort").reset_index(drop=True)
+        pdf = pdf.sort_values("id", kind="stable")
         limit = int(pdf[k].iloc[0]) if isinstance(k, str) else k
-        picks = traverse(pdf["id"].to_numpy(), _matrix(pdf, coords, vector), limit)
-        out = pdf.iloc[picks][keep].reset_index(drop=True)
-        out.insert(0, "rank", np.arange(1, len(picks) + 1, dtype=np.int32))
-        for pos, g in enumerate(groups):
-            out.insert(pos, g, pdf[g].iloc[0])
-        return out
+        picks = pdf.iloc[traverse(_matrix(pdf, coords, vector), limit)]
+        return picks.assign(rank=np.arange(len(picks), dtype=np.int32))
+
+    parts = pts.groupBy(*groups).agg(F.ceil(F.count(F.lit(1)) / part_points).alias("parts"))
+    dealt = pts.join(parts, groups) if groups else pts.crossJoin(parts)
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    fields = [*dealt.schema, T.StructField("rank", T.IntegerType())]
+    return dealt.groupBy(*groups, "part").applyInPandas(run, T.StructType(fields))
 
-    return run
 
+def _find_farthest(guesses: dict, groups: list, coords: Sequence[str], vector: str | None, keep: list):
+    """The farthest point of each chunk after each guessed pick: ``groups, step, chunk, d2, keep...``."""
 
-def _pick_schema(points: DataFrame, groups: list, keep: list) -> T.StructType:
-    fields = [points.schema[g] for g in groups]
-    fields.append(T.StructField("rank", T.IntegerType(), False))
-    fields.extend(points.schema[c] for c in keep)
-    return T.StructType(fields)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[tuple, list] = {}
+        for pdf in batches:
+            for key, part in _split(pdf, groups):
+                centers, sure = guesses.get(key, ((), 0))
+                mat = _matrix(part, coords, vector)
+                best = np.full(len(part), np.inf)
+                # Every CHUNKS-th row belongs to a chunk; what is missing in the last ones is never farthest.
+                chunks = np.full((-(-len(part) // CHUNKS), CHUNKS), -1.0)
+                tops = []
+                for step, center in enumerate(centers, 1):
+                    best = np.minimum(best, _sq_dist(mat, center))
+                    if step >= sure:
+                        chunks.flat[: len(part)] = best
+                        rows = chunks.argmax(axis=0)
+                        tops.append((rows, chunks[rows, np.arange(CHUNKS)]))
+                if tops:
+                    rows, d2 = (np.concatenate(x) for x in zip(*tops, strict=True))
+                    use = np.flatnonzero(d2 >= 0)
+                    top = part.iloc[(rows * CHUNKS + np.tile(np.arange(CHUNKS), len(tops)))[use]]
+                    top = top.assign(step=sure + use // CHUNKS, chunk=use % CHUNKS, d2=d2[use])
+                    found.setdefault(key, []).append(top)
+        for parts in found.values():
+            top = pd.concat(parts).sort_values(["d2", "id"], ascending=[False, True])
+            yield top.drop_duplicates(["step", "chunk"])[[*groups, "step", "chunk", "d2", *keep]]
+
+    return run
 
 
-def _largest_group(points: DataFrame, groups: list) -> int:
-    if not groups:
-        return points.count()
-    row = points.groupBy(*groups).count().agg(F.max("count").alias("m")).collect()[0]
-    return int(row["m"] or 0)
+class _Traversal:
+    """One group's sure picks, and the pool of points from which the next ones are guessed."""
+
+    def __init__(self, limit: int, pool: pd.DataFrame):
+        self.limit, self.pool = limit, pool
+        whole = pool["parts"].iloc[0] == 1
+        self.picks = list(pool.sort_values("rank")["id"]) if whole else [pool["id"].min()]
+        self.done = whole or limit == 1
+
+    def guess(self, coords: Sequence[str], vector: str | None) -> np.ndarray:
+        """The sure picks and the guessed ones after them."""
+        self.pool = self.pool.drop_duplicates("id").sort_values("id")
+        mat, ids = _matrix(self.pool, coords, vector), self.pool["id"].to_numpy()
+        sure = np.searchsorted(ids, self.picks)
+        rows = [*sure, *traverse(mat, self.limit, mat[sure])]
+        self.guessed = ids[rows]
+        return mat[rows]
+
+    def accept(self, farthest: pd.DataFrame) -> None:
+        """Take the farthest points as picks as long as the guess before them was right."""
+        self.pool = pd.concat([self.pool, farthest])
+        top = farthest.sort_values(["step", "d2", "id"], ascending=[True, False, True]).drop_duplicates("step")
+        for step, d2, pick in zip(top["step"], top["d2"], top["id"], strict=True):
+            if step == self.limit or not d2 > 0:
+                break
+            self.picks.append(pick)
+            if list(self.guessed[step : step + 1]) != [pick]:
+                return
+        self.done = True
+
+    def picked(self) -> pd.DataFrame:
+        rows = self.pool.drop_duplicates("id").set_index("id", drop=False).loc[self.picks]
+        return rows.assign(rank=np.arange(1, len(rows) + 1, dtype=np.int32))
 
 
 def farthest_first(
@@ -121,13 +192,14 @@ def farthest_first(
     group=None,
     coords: Sequence[str] = ("x", "y"),
     vector: str | None = None,
-    max_group_points: int = MAX_GROUP_POINTS,
+    part_points: int = PART_POINTS,
 ) -> DataFrame:
     """Traversal picks, per ``group`` when given: ``[group...,] rank, id, coords...``.
 
     Points need a unique ``id`` within a group. With ``vector`` the coordinates are one array
     column instead of ``coords``. ``k`` is a number, or the name of a column that is constant
-    within each group. ``group`` is a column name or a list of them.
+    within each group. ``group`` is a column name or a list of them, without nulls. The picks pass
+    through the driver, and so does the pool of a group that one task cannot hold.
     """
     if not isinstance(k, str):
         k = check_k(k)
@@ -135,88 +207,42 @@ def farthest_first(
     keep = ["id", vector] if vector is not None else ["id", *coords]
     extra = [k] if isinstance(k, str) and k not in groups else []
     pts = points.select(*groups, *extra, *keep)
-    if _largest_group(pts, groups) <= max_group_points:
-        schema = _pick_schema(pts, groups, keep)
-        fn = _kernel(groups, coords, vector, k, keep)
-        grouped = pts.groupBy(*groups) if groups else pts.groupBy(F.lit(0).alias("_one"))
-        return grouped.applyInPandas(fn, schema)
-    return _distributed_traversal(pts, k, groups, coords, vector, keep)
-
-
-def _sq_dist_col(coords: Sequence[str], vector: str | None, center: Sequence[Column]) -> Column:
-    if vector is not None:
-        terms = [
-            (F.col(vector)[j] - center[j]) * (F.col(vector)[j] - center[j])
-            for j in range(len(center))
-        ]
-    else:
-        terms = [(F.col(c) - center[j]) * (F.col(c) - center[j]) for j, c in enumerate(coords)]
-    acc = terms[0]
-    for t in terms[1:]:
-        acc = acc + t
-    return acc
-
-
-def _distributed_traversal(
-    pts: DataFrame,
-    k,
-    groups: list,
-    coords: Sequence[str],
-    vector: str | None,
-    keep: list,
-) -> DataFrame:
     spark = pts.sparkSession
-    gcol = F.struct(*groups) if groups else F.struct(F.lit(0).alias("_one"))
-    work = pts.withColumn("_g", gcol).withColumn("_d2", F.lit(float("inf")))
-    limit_of = (F.first(F.col(k)) if isinstance(k, str) else F.lit(k)).alias("_k")
-    first = (
-        work.groupBy("_g").agg(F.min(F.struct("id", *keep[1:])).alias("p"), limit_of).collect()
-    )
-    current = {r["_g"]: r["p"] for r in first}
-    limits = {r["_g"]: int(r["_k"]) for r in first}
-    rank = {key: 0 for key in current}
-    picks: list = []
-    if vector is None:
-        dims = len(coords)
-    else:
-        dims = len(next(iter(current.values()))[vector]) if current else 0
-    names = [f"_c{j}" for j in range(dims)]
-    gtype = work.schema["_g"].dataType
-    step = 0
-    while current:
-        rows = []
-        for key, p in current.items():
-            rank[key] += 1
-            picks.append((*[key[g] for g in groups], rank[key], *[p[c] for c in keep]))
-            vals = list(p[vector]) if vector is not None else [p[c] for c in coords]
-            rows.append((key, *[float(v) for v in vals]))
-        schema = T.StructType(
-            [T.StructField("_g", gtype)] + [T.StructField(nm, T.DoubleType()) for nm in names]
-        )
-        # One row per live group: the center it picked in this step.
-        centers = spark.createDataFrame(rows, schema)
-        d2 = _sq_dist_col(coords, vector, [F.col(nm) for nm in names])
-        work = (
-            work.join(F.broadcast(centers), on="_g", how="left")
-            .withColumn("_d2", F.least(F.col("_d2"), F.coalesce(d2, F.lit(float("inf")))))
-            .drop(*names)
-        )
-        step += 1
-        if step % CHECKPOINT_EVERY == 0:
-            work = checkpoint(work)
-        live = [key for key in current if rank[key] < limits[key]]
-        if not live:
-            break
-        live_set = set(live)
-        nxt = (
-            work.groupBy("_g")
-            .agg(F.min(F.struct((-F.col("_d2")).alias("nd"), "id", *keep[1:])).alias("p"))
-            .collect()
-        )
-        current = {
-            r["_g"]: r["p"] for r in nxt if r["_g"] in live_set and r["p"]["nd"] < 0
-        }
-    return spark.createDataFrame(picks, _pick_schema(pts, groups, keep))
+    pool = checkpoint(_pick_in_parts(pts, k, groups, coords, vector, part_points))
+    if (pool.agg(F.max("parts")).first()[0] or 0) > CHUNKS:  # their picks are dealt into parts again
+        again = _pick_in_parts(pool.select(pts.columns), k, groups, coords, vector, part_points)
+        pool = again.withColumn("parts", F.lit(CHUNKS))
+    found = {
+        key: _Traversal(int(part[k].iloc[0]) if isinstance(k, str) else k, part)
+        for key, part in _split(pool.toArrow().to_pandas(), groups)
+    }
+    if not all(state.done for state in found.values()):
+        pts = checkpoint(pts)
+
+    steps = [pts.schema[g] for g in groups]
+    steps += [T.StructField(c, T.IntegerType()) for c in ("step", "chunk")]
+    steps += [T.StructField("d2", T.DoubleType())]
+    steps = T.StructType([*steps, *(pts.schema[c] for c in keep)])
+    while guesses := {
+        key: (state.guess(coords, vector), len(state.picks)) for key, state in found.items() if not state.done
+    }:
+        farthest = pts.mapInPandas(_find_farthest(guesses, groups, coords, vector, keep), steps)
+        top = F.max(F.struct("d2", (-F.col("id")).alias("negative_id"), *keep)).alias("top")
+        tops = farthest.groupBy(*groups, "step", "chunk").agg(top)
+        tops = tops.select(*groups, "step", "top.d2", *(f"top.{c}" for c in keep))
+        for key, part in _split(tops.toArrow().to_pandas(), groups):
+            found[key].accept(part)
+
+    rank = T.StructField("rank", T.IntegerType(), False)
+    schema = T.StructType([*(pts.schema[g] for g in groups), rank, *(pts.schema[c] for c in keep)])
+    picks = [state.picked().assign(**dict(zip(groups, key, strict=True))) for key, state in found.items()]
+    rows = pd.concat(picks)[schema.names].itertuples(index=False, name=None) if picks else []
+    return spark.createDataFrame([tuple(map(_plain, row)) for row in rows], schema)
+
+
+def _plain(value):
+    """NumPy's scalars and arrays as Python's own."""
+    return value.tolist() if isinstance(value, np.generic | np.ndarray) else value
 
 
 def kcenter_coreset(
@@ -225,13 +251,9 @@ def kcenter_coreset(
     l: int,
     coords: Sequence[str] = ("x", "y"),
     vector: str | None = None,
-    max_group_points: int = MAX_GROUP_POINTS,
 ) -> DataFrame:
     """Round one: traversal picks in each non-empty ``id mod L`` bucket."""
-    return farthest_first(
-        buckets(points, l), k, group="bucket", coords=coords, vector=vector,
-        max_group_points=max_group_points,
-    )
+    return farthest_first(buckets(points, l), k, group="bucket", coords=coords, vector=vector)
 
 
 def kcenter_centers(
@@ -240,30 +262,22 @@ def kcenter_centers(
     l: int,
     coords: Sequence[str] = ("x", "y"),
     vector: str | None = None,
-    max_group_points: int = MAX_GROUP_POINTS,
 ) -> DataFrame:
     """Round two: traversal of the union of round-one picks: ``rank, id, coords...``."""
-    core = kcenter_coreset(points, k, l, coords, vector, max_group_points).drop("bucket", "rank")
-    core = checkpoint(core)  # round two counts and traverses these picks
-    # The coreset holds at most K*L points, so one traversal group is bounded by the parameters.
-    return farthest_first(core, k, coords=coords, vector=vector,
-                          max_group_points=max(max_group_points, check_k(k) * check_k(l, "L")))
+    core = kcenter_coreset(points, k, l, coords, vector).drop("bucket", "rank")
+    return farthest_first(core, k, coords=coords, vector=vector)
 
 
-def multi_request_centers(
-    points: DataFrame, key: str, k: str, max_group_points: int = MAX_GROUP_POINTS
-) -> DataFrame:
+def multi_request_centers(points: DataFrame, key: str, k: str) -> DataFrame:
     """Two-round centers of many point sets at once: ``key, rank, id, x, y``.
 
     ``points`` has ``key``, ``bucket``, ``id``, ``x``, ``y`` and a column ``k`` that is
     constant per ``key``.
     """
-    core = farthest_first(points, k, group=[key, "bucket"], max_group_points=max_group_points)
-    # Kept once: round two sizes its groups and traverses these picks.
-    core = checkpoint(core)
+    core = farthest_first(points, k, group=[key, "bucket"])
     limits = points.select(key, k).distinct()
-    core = core.drop("bucket", "rank").join(F.broadcast(limits), key)
-    return farthest_first(core, k, group=key, max_group_points=max_group_points)
+    core = core.drop("bucket", "rank").join(limits, key)
+    return farthest_first(core, k, group=key)
 
 
 def _assign_kernel(centers: np.ndarray, ranks: np.ndarray, coords: Sequence[str], vector: str | None):

@@ -32,15 +32,15 @@ def test_duplicates_give_one_center(spark):
     assert kcenter.farthest_first(df, 4).count() == 1
 
 
-def test_kernel_and_distributed_forms_agree(spark):
+def test_picks_do_not_depend_on_how_points_are_dealt_out(spark):
     import random
 
     rnd = random.Random(7)
     pts = [(i * 3 + 1, rnd.uniform(-5, 5), rnd.uniform(-5, 5)) for i in range(120)]
     df = frame(spark, pts)
     a = kcenter.kcenter_coreset(df, 6, 3).orderBy("bucket", "rank").collect()
-    b = kcenter.kcenter_coreset(df, 6, 3, max_group_points=10).orderBy("bucket", "rank").collect()
-    assert a == b
+    split = kcenter.farthest_first(kcenter.buckets(df.repartition(7), 3), 6, "bucket", part_points=10)
+    assert split.orderBy("bucket", "rank").collect() == a
     for bucket in range(3):
         want = traversal([p for p in pts if p[0] % 3 == bucket], 6)
         assert [r["id"] for r in a if r["bucket"] == bucket] == want
@@ -88,3 +88,16 @@ def test_daily_radius_matches_per_day_brute_force(spark):
         want = max(min(math.dist(p[1:], c[1:]) for c in centers) for p in pts)
         assert got[day][0] == len(pts)
         assert math.isclose(got[day][1], want)
+
+
+def test_traversal_in_parts_of_crowded_points(spark):
+    import random
+
+    # Few distinct coordinates and many ties; ids beyond 2^53.
+    rnd = random.Random(5)
+    pts = [(2**53 + 3 * i, float(rnd.randrange(25)), float(rnd.randrange(25))) for i in range(2000)]
+    pts += [(2**60 + i, 400.0, 400.0) for i in range(30)]
+    df = frame(spark, pts).repartition(5)
+    for k in (1, 40, 800):
+        got = kcenter.farthest_first(df, k, part_points=150).orderBy("rank").collect()
+        assert [r["id"] for r in got] == traversal(pts, k)
