@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarepoint.operators import exact, grid, kcenter
+from rarepoint.operators import exact, grid, kcenter, regions
 from rarepoint.plans.tables import load
 from rarepoint.sources.pickups import clean_pickups, clean_pickups_with, pickup_rejects
 from rarepoint.workdir import checkpoint
@@ -70,6 +70,11 @@ def truncated_approx_summary(
     return grid.approx_outlier_summary(pickup_points(spark, tables_dir), d, m, rounding="trunc")
 
 
+def pickup_regions(spark: SparkSession, tables_dir: str, d: float = 0.002, m: int = M) -> DataFrame:
+    """The separate areas in which pickups concentrate; outliers belong to none."""
+    return regions.regions(pickup_points(spark, tables_dir), d, m)
+
+
 def pickup_smallest_cells(
     spark: SparkSession, tables_dir: str, d: float = D, k: int = 5
 ) -> DataFrame:

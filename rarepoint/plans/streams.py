@@ -24,6 +24,12 @@ def streamed_item_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return items.stream_item_histogram(spark, table_path(tables_dir, "item_stream"), work)
 
 
+def streamed_frequent_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each item of the feed was frequent."""
+    work = fresh_folder(spark, "frequent-periods")
+    return items.stream_frequent_periods(spark, table_path(tables_dir, "item_stream"), work)
+
+
 def streamed_reservoir_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_folder(spark, "reservoir")
     return items.stream_reservoir_sample(spark, table_path(tables_dir, "item_stream"), work)

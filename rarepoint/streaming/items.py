@@ -1,12 +1,14 @@
 """The item feed as a stream: ingest, exact counts, reservoir sample, sticky counts.
 
 All jobs share one front end: the raw feed is read as a stream and items are parsed. Jobs that count
-drop replayed positions with a keyed de-duplication on ``seq`` whose state lives in the checkpoint;
+drop replayed positions by one bit for each position of the feed, kept in blocks in the stream's state;
 jobs that keep a bounded set of positions recognise replays by that set and need no such state.
 Each micro-batch then updates small snapshot tables (see ``Snapshots``); a re-run batch rewrites
 its own version, so a restart from the checkpoint neither loses nor double counts anything.
 
-* Exact counts merge the batch's per-item counts into the running histogram.
+* Exact counts are the sum of the counts of all batches. A batch writes its own counts only, so what it
+  writes follows its size, not the length of the feed. Counts per minute work alike and give the periods in
+  which an item was frequent, however late its rows arrive.
 * The reservoir keeps the m occurrences with the smallest seeded draw seen so far. Draws are
   fixed per position, so the result is the same uniform sample as the table form whatever the
   batch sizes, and later batches are not favoured.
@@ -18,26 +20,59 @@ its own version, so a restart from the checkpoint neither loses nor double count
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rarepoint.functions.draws import uniform_draw
 from rarepoint.functions.parsing import ascii_integer_text, parse_item, strip_feed_spaces
 from rarepoint.operators import frequent
 from rarepoint.operators.frequent import FrequencyParams
 from rarepoint.operators.ordering import first_n
-from rarepoint.streaming.source import Snapshots, stream_table
+from rarepoint.streaming.source import Snapshots, exists, stream_table
+
+
+# Positions of the feed whose bits form one value of the stream's state.
+BLOCK_POSITIONS = 1 << 16
+
+
+def _first_deliveries(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A block's rows whose position has not been read before."""
+    seen = np.zeros(BLOCK_POSITIONS, bool)
+    if state.exists:
+        seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)).astype(bool)
+    for part in rows:
+        part = part.drop_duplicates("seq")
+        at = part["seq"].to_numpy() - key[0] * BLOCK_POSITIONS
+        yield part[~seen[at]].drop(columns="block")
+        seen[at] = True
+    state.update((np.packbits(seen).tobytes(),))
+
+
+def drop_replays(feed: DataFrame) -> DataFrame:
+    """Each position of a streamed feed once, in whatever batch it comes again. ``seq`` is never null."""
+    block = F.floor(F.col("seq") / BLOCK_POSITIONS).cast("long")
+    return (
+        feed.withColumn("block", block)
+        .groupBy("block")
+        .applyInPandasWithState(
+            _first_deliveries, feed.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+        )
+    )
 
 
 def _feed_stream(
     spark: SparkSession, source: str, max_files_per_trigger: int | None, unique: bool = True
 ) -> DataFrame:
-    """The raw feed; with ``unique``, replayed positions are dropped, which keeps every position
-    read so far in the stream's state."""
+    """The raw feed; with ``unique``, replayed positions are dropped."""
     raw = stream_table(spark, source, max_files_per_trigger=max_files_per_trigger)
     raw = raw.select("seq", "item", "arrived_at")
-    return raw.dropDuplicates(["seq"]) if unique else raw
+    return drop_replays(raw) if unique else raw
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -93,11 +128,11 @@ def ingest_item_feed(
     )
 
 
-def _occurrences(batch: DataFrame) -> DataFrame:
+def _occurrences(batch: DataFrame, *keep: str) -> DataFrame:
     return (
         batch.withColumn("value", parse_item(F.col("item")))
         .where(F.col("value").isNotNull())
-        .select("seq", F.col("value").alias("item"))
+        .select("seq", F.col("value").alias("item"), *keep)
     )
 
 
@@ -184,18 +219,58 @@ def _summary_stream(
     return snaps
 
 
+def _count_stream(
+    spark: SparkSession, source: str, work_dir: str, keys: dict, max_files_per_trigger: int | None
+) -> DataFrame:
+    """Exact counts ``keys..., freq`` over the whole feed; each batch adds its own to ``work_dir/counts``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = _occurrences(batch, "arrived_at").groupBy(*(c.alias(name) for name, c in keys.items()))
+        counts = counts.agg(F.count(F.lit(1)).alias("freq"))
+        counts.write.mode("overwrite").parquet(f"{work_dir}/counts/batch={int(batch_id):012d}")
+
+    _run(_feed_stream(spark, source, max_files_per_trigger), handle, f"{work_dir}/checkpoint")
+    if not exists(spark, f"{work_dir}/counts"):
+        empty = spark.createDataFrame([], "seq long, item long, arrived_at timestamp_ntz")
+        return empty.select(*(c.alias(name) for name, c in keys.items()), F.lit(0).cast("long").alias("freq"))
+    return spark.read.parquet(f"{work_dir}/counts").groupBy(*keys).agg(F.sum("freq").alias("freq"))
+
+
 def stream_item_histogram(
     spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Exact ``item, freq`` over the whole feed read as a stream."""
+    return _count_stream(spark, source, work_dir, {"item": F.col("item")}, max_files_per_trigger)
 
-    def update(snaps: Snapshots, occ: DataFrame, batch_id: int, prev: int | None) -> None:
-        hist = merge_counts(snaps.read("hist", prev), frequent.item_histogram(occ), ["item"], "freq")
-        snaps.write("hist", hist, batch_id)
 
-    snaps = _summary_stream(spark, source, work_dir, update, max_files_per_trigger)
-    out = snaps.latest("hist")
-    return out if out is not None else spark.createDataFrame([], "item long, freq long")
+def stream_frequent_periods(
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    phi: float = 0.07,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """``item, first_minute, last_minute, freq``: the unbroken runs of minutes in which an item was frequent.
+
+    An item is frequent in a minute if it makes up at least ``phi`` of the minute's occurrences, by the time
+    they were emitted. A minute without occurrences ends a run.
+    """
+    minute = F.date_trunc("minute", "arrived_at").cast("timestamp_ntz")
+    keys = {"minute": minute, "item": F.col("item")}
+    counts = _count_stream(spark, source, work_dir, keys, max_files_per_trigger)
+    totals = counts.groupBy("minute").agg(F.sum("freq").alias("total"))
+    frequent_in = counts.join(totals, "minute").where(F.col("freq") >= F.lit(float(phi)) * F.col("total"))
+    # Few items are frequent in any minute. Within a run, minute and place rise together.
+    number = F.expr("timestampdiff(MINUTE, timestamp_ntz'1970-01-01', minute)")
+    place = F.row_number().over(Window.partitionBy("item").orderBy("minute"))
+    return (
+        frequent_in.withColumn("run", number - place)
+        .groupBy("item", "run")
+        .agg(
+            F.min("minute").alias("first_minute"), F.max("minute").alias("last_minute"), F.sum("freq").alias("freq")
+        )
+        .drop("run")
+    )
 
 
 def stream_reservoir_sample(

@@ -2,6 +2,9 @@
 invariance."""
 
 import os
+import random
+from collections import Counter
+from datetime import datetime, timedelta
 
 from rarepoint.operators import frequent
 from rarepoint.operators.frequent import FrequencyParams
@@ -135,6 +138,38 @@ def test_late_rows_take_their_place_among_the_first_n(spark, scratch):
             assert found["reservoir"][0] == 15
 
 
+def test_frequent_periods_for_any_batches(spark, scratch):
+    # Made-up feed over 40 minutes, two of them empty, with late rows and a run of rows delivered twice.
+    draw = random.Random(8)
+    start = datetime(2026, 4, 6, 8)
+    rows = []
+    for seq in range(-500, 3000):
+        minute = draw.choice([m for m in range(40) if m not in (11, 30)])
+        item = 7 if minute % 9 < 5 and draw.random() < 0.3 else 3 if minute > 20 and draw.random() < 0.2 else seq
+        rows.append((seq * 50, f" {item}", start + timedelta(minutes=minute, seconds=draw.randrange(60))))
+    rows += [(7, "junk", start)]
+    counts = Counter((at.replace(second=0), int(item)) for _, item, at in rows[:-1])
+    totals = Counter(at.replace(second=0) for _, _, at in rows[:-1])
+    want, runs = [], {}
+    for (minute, item), n in sorted(counts.items()):
+        if n >= 0.07 * totals[minute]:
+            run = runs.get(item)
+            if run and run[2] == minute - timedelta(minutes=1):
+                run[2:] = [minute, run[3] + n]
+            else:
+                runs[item] = [item, minute, minute, n]
+                want.append(runs[item])
+    assert len(want) > 8
+    src = os.path.join(scratch, "src")
+    schema = "seq long, item string, arrived_at timestamp_ntz"
+    draw.shuffle(rows)
+    for k, part in enumerate([rows[:1500], rows[1400:2000], rows[2000:] + rows[:300]]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(src)
+        if k != 1:  # stops after the first part and goes on from its checkpoint
+            found = items.stream_frequent_periods(spark, src, f"{scratch}/work", max_files_per_trigger=1)
+    assert sorted(map(list, found.collect())) == sorted(want)
+
+
 def test_stream_cells_match_table(spark, data_root, scratch):
     pickups = spark.read.parquet(os.path.join(data_root, "odd", "pickups.parquet"))
     src = os.path.join(scratch, "src")

@@ -104,6 +104,20 @@ def test_clustering_requests(spark, tables):
     assert tuple(found[5])[1:] == (5, 0.0, None, None)
 
 
+def test_cluster_sizes_of_requests(spark, tables):
+    folder, points, _ = tables
+    found = {(r[0], r[1]): tuple(r)[2:] for r in run_requests.request_cluster_sizes(spark, folder).collect()}
+    centers = two_round_centers(points, 12, 4)
+    members = {}
+    for distance, rank in nearest(points, centers):
+        members.setdefault(rank, []).append(distance)
+    want = {
+        (4, rank): (centers[rank - 1], *points[centers[rank - 1]], len(far), pytest.approx(max(far)))
+        for rank, far in members.items()
+    }
+    assert found == want | {(5, 1): (0, 1.0, 1.0, 5, 0.0)}
+
+
 def test_frequent_item_requests(spark, tables):
     folder, _, feed = tables
     draw = lambda kind, seq: int(hashlib.md5(f"42:{kind}:{seq}".encode()).hexdigest()[:13], 16) / 2**52
