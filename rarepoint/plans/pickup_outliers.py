@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarepoint.operators import exact, grid, kcenter, regions
+from rarepoint.operators.balls import ball_weights
+from rarepoint.operators.quantiles import weighted_quantiles
 from rarepoint.plans.tables import load
 from rarepoint.sources.pickups import clean_pickups, clean_pickups_with, pickup_rejects
 from rarepoint.workdir import checkpoint
@@ -85,6 +87,24 @@ def pickup_neighbor_counts(spark: SparkSession, tables_dir: str, d: float = D) -
     return exact.neighbor_counts(pickup_points(spark, tables_dir), d)
 
 
+QUANTILES = {"p0_1": 1, "p1": 10, "p5": 50, "p10": 100, "p50": 500}
+
+
+def neighbor_quantiles(points: DataFrame, d: float) -> DataFrame:
+    """Per ``base`` of the points, quantiles of how many points of any base lie within ``d``."""
+    places = checkpoint(points.groupBy("base", "x", "y").agg(F.count(F.lit(1)).alias("w")))
+    balls = ball_weights(places.groupBy("x", "y").agg(F.sum("w").alias("w")), d)
+    counts = places.join(balls, ["x", "y"]).groupBy("base", "neighbors").agg(F.sum("w").alias("w"))
+    return weighted_quantiles(counts, "base", "neighbors", "w", QUANTILES).withColumnRenamed(
+        "n", "n_points"
+    )
+
+
+def pickup_neighbor_quantiles(spark: SparkSession, tables_dir: str, d: float = D) -> DataFrame:
+    """How crowded each base's pickups are, to choose M: at M = p1 about one in a hundred is an outlier."""
+    return neighbor_quantiles(clean_pickups_with(load(spark, tables_dir, "pickups"), "base"), d)
+
+
 def pickup_exact_outliers(
     spark: SparkSession, tables_dir: str, d: float = D, m: int = M
 ) -> DataFrame:
@@ -312,6 +332,20 @@ FROM c ORDER BY size, i, j LIMIT 5
 
 NEIGHBOR_COUNTS_SQL = f"WITH {_POINTS}, {_BALLS} SELECT id, x, y, neighbors FROM b"
 
+NEIGHBOR_QUANTILES_SQL = f"""
+WITH {_POINTS}, {_BALLS},
+c AS (SELECT base, neighbors, row_number() OVER (PARTITION BY base ORDER BY neighbors) AS place,
+             count(*) OVER (PARTITION BY base) AS n
+      FROM b JOIN pickups ON id = pickup_id)
+SELECT base, any_value(n)::BIGINT AS n_points,
+       min(neighbors) FILTER (WHERE place * 1000 >= n)::BIGINT AS p0_1,
+       min(neighbors) FILTER (WHERE place * 100 >= n)::BIGINT AS p1,
+       min(neighbors) FILTER (WHERE place * 20 >= n)::BIGINT AS p5,
+       min(neighbors) FILTER (WHERE place * 10 >= n)::BIGINT AS p10,
+       min(neighbors) FILTER (WHERE place * 2 >= n)::BIGINT AS p50
+FROM c GROUP BY base
+"""
+
 EXACT_OUTLIERS_SQL = f"WITH {_POINTS}, {_BALLS} SELECT id, x, y, neighbors FROM b WHERE neighbors <= 10"
 
 TOP_OUTLIERS_SQL = f"""
