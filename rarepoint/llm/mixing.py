@@ -222,11 +222,11 @@ def take_copies(docs: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
         .groupBy(F.col("doc_id").alias("mixed_id"))
         .agg(F.max("copies").cast("int").alias("mixed_copies"))
     )
-    times = F.array_repeat(F.lit(0), F.coalesce("mixed_copies", F.lit(1)))
+    times = F.array_repeat(F.lit(0), F.coalesce(counts["mixed_copies"], F.lit(1)))
     joined = docs.join(counts, docs["doc_id"] == counts["mixed_id"], "left")
-    return joined.select(*[docs[c] for c in docs.columns], F.explode(times).alias("mixed_copy")).drop(
-        "mixed_copy"
-    )
+    # Longer than every column of the documents, so it is none of them.
+    copy = "mixed_copy".ljust(1 + max(map(len, docs.columns)), "_")
+    return joined.select(*[docs[c] for c in docs.columns], F.explode(times).alias(copy)).drop(copy)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
