@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rarepoint.plans.tables import table_path
-from rarepoint.streaming import cells, items
+from rarepoint.streaming import arrivals, cells, items
 from rarepoint.workdir import fresh_folder
 
 
@@ -59,3 +59,18 @@ def streamed_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streamed_outlier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_folder(spark, "outlier-summary")
     return cells.stream_outlier_summary(spark, table_path(tables_dir, "pickups"), work)
+
+
+def streamed_new_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups with hardly any earlier pickup near them when they were uploaded."""
+    work = fresh_folder(spark, "new-outliers")
+    return arrivals.stream_new_outliers(spark, table_path(tables_dir, "pickups"), work)
+
+
+NEW_OUTLIERS_SQL = """
+WITH p AS (SELECT pickup_id AS id, lon AS x, lat AS y FROM pickups WHERE isfinite(lon) AND isfinite(lat))
+SELECT a.id, a.x, a.y, count(*)::BIGINT AS neighbors FROM p a JOIN p q
+  ON q.id <= a.id AND q.x BETWEEN a.x - 0.0201 AND a.x + 0.0201
+ AND (a.x - q.x) * (a.x - q.x) + (a.y - q.y) * (a.y - q.y) <= 0.02::DOUBLE * 0.02::DOUBLE
+GROUP BY a.id, a.x, a.y HAVING count(*) <= 10
+"""
