@@ -23,6 +23,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ from rarepoint.workdir import fresh_folder
 REVISIT_BYTES = 100
 RECORD_END = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
-INFLATE_STEP = 1 << 20
+READ_STEP = 1 << 16
 PAGE_URN = re.compile(rb"<urn:page:(-?\d+)>")
 INDEX = "archive string, offset long, length long, record_type string"
 RECORDS = (
@@ -85,13 +86,13 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     )
 
 
-def split_records(data: bytes) -> Iterator[bytes]:
-    """The records of a gzip archive, inflated piece by piece; each without its closing blank line.
+def split_records(archive: BinaryIO) -> Iterator[bytes]:
+    """The records of a gzip archive, read and inflated piece by piece; each without its closing blank line.
 
     The archive may be one gzip stream or a series of members.
     """
     buffer = bytearray()
-    for piece in _inflate(data):
+    for piece in _inflate(archive):
         buffer += piece
         at = 0
         while (end := _record_end(buffer, at)) and end + 4 <= len(buffer):
@@ -102,16 +103,17 @@ def split_records(data: bytes) -> Iterator[bytes]:
         raise ValueError("the archive ends inside a record")
 
 
-def _inflate(data: bytes) -> Iterator[bytes]:
-    while data:
-        inflater = zlib.decompressobj(31)
-        for at in range(0, len(data), INFLATE_STEP):
-            yield inflater.decompress(data[at : at + INFLATE_STEP])
+def _inflate(archive: BinaryIO) -> Iterator[bytes]:
+    inflater = None
+    while piece := archive.read(READ_STEP):
+        while piece:
+            inflater = inflater or zlib.decompressobj(31)
+            yield inflater.decompress(piece)
+            piece = inflater.unused_data
             if inflater.eof:
-                data = inflater.unused_data + data[at + INFLATE_STEP :]
-                break
-        else:
-            raise ValueError("the archive ends inside a gzip stream")
+                inflater = None
+    if inflater:
+        raise ValueError("the archive ends inside a gzip stream")
 
 
 def _record_end(buffer: bytearray, at: int) -> int:
@@ -140,12 +142,16 @@ def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, folder = file_store(target)
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"], strict=True):
+            for path in batch["path"]:
                 name = path.rsplit("/", 1)[-1].split(".")[0] + ".warc.gz"
                 part = f"{folder}/.{name}-{uuid.uuid4().hex}"
                 index, offset = [], 0
-                with store.open_output_stream(part, compression=None) as out:
-                    for record in split_records(content):
+                whole, inner = file_store(path)
+                with (
+                    whole.open_input_stream(inner, compression=None) as archive,
+                    store.open_output_stream(part, compression=None) as out,
+                ):
+                    for record in split_records(archive):
                         packed = member(record)
                         out.write(packed)
                         kind = re.search(rb"(?im)^warc-type:\s*(\S+)", record)
@@ -157,7 +163,7 @@ def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
     store, folder = file_store(target)
     store.create_dir(folder)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source)
-    return stored(files.select("path", "content").mapInPandas(run, INDEX), f"{target}/index")
+    return stored(files.select("path").mapInPandas(run, INDEX), f"{target}/index")
 
 
 def parse_record(record: bytes) -> tuple:
