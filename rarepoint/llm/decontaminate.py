@@ -4,9 +4,9 @@ Every item is cut into windows of ten consecutive words (a shorter item is one w
 contains a window only if it contains all shingles of the window, so one necessary shingle, the
 window's rarest in the documents, is enough to find every candidate:
 
-1. One pass over the documents keeps the positions of shingles that some window holds. A filter of
-   fixed size, built from the windows' shingle hashes, does this inside the scan; it may let others
-   through, which later steps remove, but never loses one.
+1. One pass over the documents keeps the positions of shingles that some window holds. A filter built
+   from the windows' shingle hashes, with 16 bits or more for each up to a million of them, does this
+   inside the scan; it may let others through, which later steps remove, but never loses one.
 2. The kept positions give each shingle's frequency. Each window's shingles are ordered by it and
    the rarest one is joined with the documents' positions.
 3. The shingle's place in the window fixes where the window must begin. Candidates that would begin
@@ -27,7 +27,7 @@ from rarepoint.workdir import checkpoint
 
 WINDOW = 10
 SHINGLE = 5
-FILTER_WORDS = 1 << 14  # longs of the shingle filter: 2**20 bits, 128 KiB
+FILTER_WORDS = 1 << 14, 1 << 18  # longs of the smallest and largest shingle filter: 128 KiB and 2 MiB
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -83,9 +83,15 @@ def window_shingles(windows: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     return parts
 
 
-def _filter_bits(shingles: DataFrame) -> Column:
-    """A constant array of longs with two bits set per shingle hash. Its size is fixed."""
-    bit = F.explode(F.array(*[_bit(F.col("shingle"), i) for i in range(2)]))
+def filter_size(shingles: int) -> int:
+    """Longs of the filter: a power of two that gives every shingle 16 bits, within bounds."""
+    least, most = FILTER_WORDS
+    return min(most, max(least, 1 << (shingles // 4).bit_length()))
+
+
+def _filter_bits(shingles: DataFrame, size: int) -> Column:
+    """A constant array of ``size`` longs with two bits set per shingle hash."""
+    bit = F.explode(F.array(*[_bit(F.col("shingle"), i, size) for i in range(2)]))
     one = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit").bitwiseAND(63).cast("int"))
     set_bits = (
         shingles.select(bit.alias("bit"))
@@ -93,25 +99,25 @@ def _filter_bits(shingles: DataFrame) -> Column:
         .agg(F.bit_or(one).alias("bits"))
     )
     found = dict(set_bits.collect())
-    text = ",".join(str(found.get(i, 0)) for i in range(FILTER_WORDS))
+    text = ",".join(str(found.get(i, 0)) for i in range(size))
     return F.split(F.lit(text), ",").cast("array<bigint>")
 
 
-def _bit(shingle: Column, which: int) -> Column:
-    return F.shiftright(shingle, 20 * which).bitwiseAND(FILTER_WORDS * 64 - 1)
+def _bit(shingle: Column, which: int, size: int) -> Column:
+    return F.shiftright(shingle, 32 * which).bitwiseAND(size * 64 - 1)
 
 
-def _may_hold(bits: Column, shingle: Column) -> Column:
+def _may_hold(bits: Column, shingle: Column, size: int) -> Column:
     """True if both bits of the hash are set."""
 
     def is_set(bit: Column) -> Column:
         word = F.get(bits, F.shiftright(bit, 6).cast("int"))
         return F.getbit(word, bit.bitwiseAND(63).cast("int")) == 1
 
-    return is_set(_bit(shingle, 0)) & is_set(_bit(shingle, 1))
+    return is_set(_bit(shingle, 0, size)) & is_set(_bit(shingle, 1, size))
 
 
-def _candidates(docs: DataFrame, bits: Column, lengths: list[int], window: int) -> DataFrame:
+def _candidates(docs: DataFrame, bits: Column, size: int, lengths: list[int], window: int) -> DataFrame:
     """``row, doc_id, n_words, found``: places of shingles that pass the filter, with the words
     around them."""
     tokens = docs.select(
@@ -120,7 +126,7 @@ def _candidates(docs: DataFrame, bits: Column, lengths: list[int], window: int)
 
     def of_length(length: int) -> Column:
         def passes(at: Column) -> Column:
-            return _may_hold(bits, shingle_hash(F.col("tokens"), at, length))
+            return _may_hold(bits, shingle_hash(F.col("tokens"), at, length), size)
 
         def described(at: Column) -> Column:
             first = F.greatest(at - (window - length), F.lit(0))
@@ -150,9 +156,9 @@ def mark_contaminated(
     windows = item_of.select("window").distinct()
     shingles = checkpoint(window_shingles(windows, shingle))
     lengths = sorted(r[0] for r in shingles.select("shingle_length").distinct().collect())
-    scanned = checkpoint(
-        _candidates(docs, _filter_bits(shingles), lengths or [shingle], window)
-    )
+    size = filter_size(shingles.select("shingle").distinct().count())
+    bits = _filter_bits(shingles, size)
+    scanned = checkpoint(_candidates(docs, bits, size, lengths or [shingle], window))
     found = scanned.select("row", "n_words", F.inline("found"))
 
     counts = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("seen"))

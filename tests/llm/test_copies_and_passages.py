@@ -146,3 +146,9 @@ def test_empty_tables(spark):
     assert repeated_spans.cut_repeats(docs).count() == 0
     one = spark.createDataFrame([(1, "a b c")], TEXT)
     assert decontaminate.mark_contaminated(one, items.limit(0)).first()["contaminated"] is False
+
+
+def test_shingle_filter_follows_the_benchmark():
+    sizes = [decontaminate.filter_size(n) for n in (0, 10**4, 10**5, 10**6, 10**9)]
+    assert sizes == [1 << 14, 1 << 14, 1 << 15, 1 << 18, 1 << 18]
+    assert sizes[3] * 64 >= 16 * 10**6
