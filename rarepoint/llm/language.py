@@ -25,9 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarepoint.llm.sampling import bounded_sample
+from rarepoint.llm.storage import id_text
 from rarepoint.plans.tables import load
 
 FIT_ROWS = 400
+FIT_CHARACTERS = 1 << 16
 FOLDS, HELD_OUT_FOLD = 4, 2
 UNKNOWN = "und"
 SEQUENCE = 64
@@ -207,7 +209,8 @@ def learn(texts: list[str], languages: list[str], epochs: int = EPOCHS) -> Field
 
 
 def train(docs: DataFrame, fit_rows: int = FIT_ROWS) -> Field:
-    """Learn from ``docs`` (doc_id, text, lang); the fit runs in one task on the bounded sample."""
+    """Learn from ``docs`` (doc_id, text, lang); the fit runs in one task on a sample of at most ``fit_rows``
+    documents per language and ``FIT_CHARACTERS`` from each of them."""
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sample = pd.concat(list(batches))
@@ -216,7 +219,8 @@ def train(docs: DataFrame, fit_rows: int = FIT_ROWS) -> Field:
         yield pd.DataFrame({"languages": [field.languages], "features": weights[0], "steps": weights[1]})
 
     known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sample = bounded_sample(known, "lang", fit_rows).select("text", "lang")
+    text = F.substring("text", 1, FIT_CHARACTERS).alias("text")
+    sample = bounded_sample(known, "lang", fit_rows).select(text, "lang")
     schema = "languages array<string>, features binary, steps binary"
     found = sample.coalesce(1).mapInPandas(fit, schema).first()
     if not found:
@@ -241,8 +245,10 @@ def identify_languages(docs: DataFrame) -> DataFrame:
             yield batch.assign(lang_pred=[x for x, _ in found], score=[y for _, y in found])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text").mapInPandas(
-        run, f"doc_id {id_type}, held_out boolean, lang_pred string, score double"
+    return (
+        docs.select(id_text(), held_out(F.col("doc_id")).alias("held_out"), "text")
+        .mapInPandas(run, "doc_id string, held_out boolean, lang_pred string, score double")
+        .withColumn("doc_id", F.col("doc_id").cast(id_type))
     )
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarepoint.llm.sampling import bounded_sample
+from rarepoint.llm.storage import id_text
 from rarepoint.plans.tables import load
 from rarepoint.workdir import checkpoint
 
@@ -167,8 +168,9 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
-        docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
-        .mapInPandas(run, f"doc_id {id_type}, held_out boolean, score double")
+        docs.select(id_text(), held_out(F.col("doc_id")).alias("held_out"), "text")
+        .mapInPandas(run, "doc_id string, held_out boolean, score double")
+        .withColumn("doc_id", F.col("doc_id").cast(id_type))
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     )
 

@@ -33,7 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarepoint.llm.storage import remove_own, stored
+from rarepoint.llm.storage import id_text, remove_own, stored
 from rarepoint.plans.tables import load
 from rarepoint.workdir import fresh_folder
 
@@ -258,11 +258,12 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
         texts.join(repeats, "doc", "left")
-        .select("doc_id", "text", "runs")
+        .select(id_text(), "text", "runs")
         .mapInPandas(
             _cut,
-            f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
+            "doc_id string, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
         )
+        .withColumn("doc_id", F.col("doc_id").cast(id_type))
     )
 
 

@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarepoint.llm.storage import id_text
 from rarepoint.plans.tables import load
 from rarepoint.workdir import checkpoint
 
@@ -76,7 +77,8 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "print": prints.view(np.int64)})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {id_type}, print long")
+    found = docs.select(id_text(), "text").mapInPandas(run, "doc_id string, print long")
+    return found.withColumn("doc_id", F.col("doc_id").cast(id_type))
 
 
 def _near_codewords(radius: int) -> list[list[int]]:

@@ -1,13 +1,14 @@
 """Classifiers by held-out accuracy, archives and token files by round trip, mixing by its laws."""
 
 import gzip
+import io
 import os
 import random
 
 import numpy as np
 import pytest
 
-from rarepoint.llm import language, main_text, mixing, quality, token_scan, warc
+from rarepoint.llm import language, main_text, mixing, quality, repeated_spans, simhash, storage, token_files, token_scan, warc
 from rarepoint.plans.tables import load
 
 
@@ -189,9 +190,9 @@ def test_archives_round_trip(spark, scratch):
 def test_broken_archives_are_reported():
     record = b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     packed = gzip.compress(record) + gzip.compress(record * 2)
-    assert list(warc.split_records(packed)) == [record[:-4]] * 3
+    assert list(warc.split_records(io.BytesIO(packed))) == [record[:-4]] * 3
     with pytest.raises(ValueError):
-        list(warc.split_records(packed[:-9]))
+        list(warc.split_records(io.BytesIO(packed[:-9])))
 
 
 def test_token_counts_across_blocks(spark, scratch):
@@ -205,3 +206,36 @@ def test_token_counts_across_blocks(spark, scratch):
     found = token_scan.count_tokens(spark, f"{scratch}/tokens", 9, scratch, block_tokens=4).collect()
     got = sorted((r["file"][-5], r["place"], r["n_tokens"]) for r in found)
     assert got == sorted((f, k, n) for f, lengths in sizes.items() for k, n in enumerate(lengths))
+
+
+def test_documents_written_as_token_files(spark):
+    texts = ["One two, three's 45!", "", None, "\u00e9t\u00e9 \u4e2d " * 5000, "One two, three's 45!"]
+    ids = [2**53 + 1, 2, None, 4, 4]
+    docs = spark.createDataFrame(
+        [(i, t, 1, "x") for i, t in zip(ids, texts)], "doc_id long, text string, place int, name string"
+    )
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encode = token_files.byte_pair_encoder(path)
+    want = [(i, len(encode(t or ""))) for i, t in zip(ids, texts)]
+    found = [tuple(r) for r in token_files.count_document_tokens(docs, path).collect()]
+    assert sorted(found, key=str) == sorted(want, key=str)
+    assert token_files.count_document_tokens(docs.limit(0), path).count() == 0
+
+
+def test_large_ids_beside_null_ids(spark):
+    ids = [None, 2**53 + 1, 2**53 + 3]
+    rows = [(i, f"some words of document {i} " * 9, "en", 1) for i in ids]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int").coalesce(1)
+    for found in (
+        quality.score_quality(docs, docs.select("doc_id", "quality")),
+        language.identify_languages(docs),
+        simhash.fingerprints(docs),
+        repeated_spans.cut_repeats(docs),
+    ):
+        assert {r["doc_id"] for r in found.collect()} == set(ids)
+        assert found.schema["doc_id"] == docs.schema["doc_id"]
+
+
+def test_s3_paths_of_spark():
+    store, path = storage.file_store("s3a://bucket/a/b?region=eu-west-1")
+    assert (store.type_name, path) == ("s3", "bucket/a/b")
