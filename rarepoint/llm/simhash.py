@@ -11,8 +11,8 @@ replicated to every anchor within the covering radius plus the block's threshold
 with those whose nearest anchor it is.
 
 Only distinct fingerprints are compared, so exact copies cost nothing. Groups come from merging
-links by repeated spreading of the smallest label; each step is a grouped aggregate, and neither
-links nor fingerprints reach the driver.
+links by repeated spreading of the smallest label; each step is a grouped aggregate. All joins are merge
+joins, so neither links nor fingerprints reach the driver, not even to be broadcast.
 
 Nulls and odd rows: a null or empty text has the fingerprint zero, linked like any other; a null id is
 never a group's smallest unless all are null; rows that repeat an id are rows of their own; columns
@@ -150,7 +150,7 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     home = anchors(prints, threshold, nearest=True).withColumnRenamed("print", "a")
     copies = anchors(prints, threshold, nearest=False).withColumnRenamed("print", "b")
     return (
-        home.join(copies, ["block", "anchor"])
+        home.join(copies.hint("merge"), ["block", "anchor"])
         .where(
             (F.col("a") != F.col("b"))
             & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
@@ -184,11 +184,11 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     if larger:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         near = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        moved = both.where(F.col("b") > F.col("a")).join(near, "a").select("root", "b")
+        moved = both.where(F.col("b") > F.col("a")).join(near.hint("merge"), "a").select("root", "b")
     else:
         near = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
         moved = (
-            edges.join(near, edges["b"] == near["node"]).select("root", F.col("a").alias("b"))
+            edges.join(near.hint("merge"), edges["b"] == near["node"]).select("root", F.col("a").alias("b"))
         ).unionByName(near.select("root", F.col("node").alias("b")))
     return (
         moved.where(F.col("root") != F.col("b"))
@@ -204,16 +204,21 @@ def group_near_copies(
     rows = checkpoint(fingerprints(docs, shingle))
     distinct = rows.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     roots = components(links(distinct.select("print"), max_distance))
-    labelled = distinct.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    labelled = distinct.join(roots.hint("merge"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = labelled.select(F.col("print").alias("known"), "root").join(smallest, "root")
+    groups = labelled.select("print", "root").join(smallest.hint("merge"), "root")
+    groups = groups.select(_hex_digits("print"), "component_id")
     return (
-        rows.withColumn("fingerprint", F.lower(F.lpad(F.hex("print"), 16, "0")))
-        .join(groups.select(F.lower(F.lpad(F.hex("known"), 16, "0")).alias("fingerprint"), "component_id"), "fingerprint")
+        rows.select("doc_id", _hex_digits("print"))
+        .join(groups.hint("merge"), "fingerprint")
         .select("doc_id", "fingerprint", "component_id")
     )
 
 
+def _hex_digits(value: str) -> Column:
+    return F.lower(F.lpad(F.hex(value), 16, "0")).alias("fingerprint")
+
+
 def keep_one_per_group(
     docs: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:

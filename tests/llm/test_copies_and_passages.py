@@ -68,6 +68,17 @@ def test_near_copies(spark, texts):
     assert got == {i: (f"{prints[i]:016x}", root[i]) for i in root}
 
 
+def test_near_copies_are_not_broadcast(spark, texts, capsys):
+    docs = spark.createDataFrame(texts, TEXT)
+    found = simhash.fingerprints(docs).select("print").distinct()
+    pairs = simhash.links(found)
+    for table in (pairs, simhash._stars(pairs, larger=False), simhash.group_near_copies(docs)):
+        table.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan
+        assert "Broadcast" not in plan
+
+
 def test_anchors_cover_every_close_pair(spark):
     draw = random.Random(5)
     base = [draw.getrandbits(64) for _ in range(40)]
