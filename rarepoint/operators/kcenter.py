@@ -10,16 +10,18 @@ distance from any point to its nearest final center (a 4-approximation of the op
 traversal is a 2-approximation).
 
 The traversal is exact at any size. The points of a group are dealt into parts that a task can hold, and each
-part is traversed on its own. A group of one part is done then. The picks of several parts form a small pool:
-traversing the pool guesses all picks at once, and one pass over the points finds the farthest point after
+group's first part is traversed. A group of one part is done then. Otherwise these picks begin a small pool:
+traversing the pool guesses all picks at once, and one pass over the points finds the farthest points after
 every guessed pick. The guess holds up to the first pick that was not the farthest; that point and the others
-found join the pool, and the next guess starts there. 200 picks of some 260,000 points took about five passes.
+found join the pool, and the next guess starts there. A pass soon drops most points: as the pool is part of the
+points, one that is nearer to the centers than the last guessed pick is never the farthest.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,9 +35,12 @@ from rarepoint.workdir import checkpoint
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The most points that one task traverses.
-PART_POINTS = 1_000_000
-# Parts of the points whose farthest ones join the pool separately.
-CHUNKS = 8
+PART_POINTS = 300_000
+# Points that join the pool after each guessed pick.
+FARTHEST = 8
+# Points that a pass compares at a time, and centers after which it drops those that no longer count.
+PASS_POINTS = 1 << 15
+PASS_CENTERS = 8
 
 
 def check_k(k: int, name: str = "K") -> int:
@@ -59,10 +64,9 @@ def _matrix(pdf: pd.DataFrame, coords: Sequence[str], vector: str | None) -> np.
 
 def _sq_dist(mat: np.ndarray, c: np.ndarray) -> np.ndarray:
     # Components are added left to right, the same order as the SQL form.
-    acc = (mat[:, 0] - c[0]) * (mat[:, 0] - c[0])
+    acc = np.square(mat[:, 0] - c[0])
     for j in range(1, mat.shape[1]):
-        diff = mat[:, j] - c[j]
-        acc = acc + diff * diff
+        acc += np.square(mat[:, j] - c[j])
     return acc
 
 
@@ -101,10 +105,11 @@ def _split(pdf: pd.DataFrame, groups: list) -> Iterator[tuple[tuple, pd.DataFram
         yield (), pdf
 
 
-def _pick_in_parts(
+def _pick_in_first_part(
     pts: DataFrame, k, groups: list, coords: Sequence[str], vector: str | None, part_points: int
 ) -> DataFrame:
-    """The traversal picks of each part of each group, in pick order, with the group's number of parts."""
+    """The traversal picks of each group's first part, in pick order, with the group's number of parts. The
+    lowest id of a group is in its first part."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("id", kind="stable")
@@ -112,41 +117,64 @@ def _pick_in_parts(
         picks = pdf.iloc[traverse(_matrix(pdf, coords, vector), limit)]
         return picks.assign(rank=np.arange(len(picks), dtype=np.int32))
 
-    parts = pts.groupBy(*groups).agg(F.ceil(F.count(F.lit(1)) / part_points).alias("parts"))
-    dealt = pts.join(parts, groups) if groups else pts.crossJoin(parts)
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-    fields = [*dealt.schema, T.StructField("rank", T.IntegerType())]
-    return dealt.groupBy(*groups, "part").applyInPandas(run, T.StructType(fields))
+    parts = pts.groupBy(*groups).agg(
+        F.ceil(F.count(F.lit(1)) / part_points).alias("parts"), F.min("id").alias("lowest")
+    )
+    dealt = pts.join(F.broadcast(parts), groups) if groups else pts.crossJoin(F.broadcast(parts))
+    first = dealt.where((F.pmod(F.xxhash64("id"), F.col("parts")) == 0) | (F.col("id") == F.col("lowest")))
+    schema = T.StructType([*first.schema, T.StructField("rank", T.IntegerType())])
+    if not groups:
+        return first.groupBy("parts").applyInPandas(run, schema)
+    return first.groupBy(*groups).applyInPandas(run, schema)
+
+
+def _farther_than_guessed(
+    mat: np.ndarray, centers: np.ndarray, sure: int, least: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For numbers of centers from ``sure`` on, the farthest row and its squared distance, if it is as far as
+    the next guessed pick. ``least`` holds that pick's squared distance after each center."""
+    steps, tops, distances = [], [], []
+    rows, best = np.arange(len(mat)), np.full(len(mat), np.inf)
+    for step, center in enumerate(centers[: len(least)], 1):
+        np.minimum(best, _sq_dist(mat, center), out=best)
+        if step >= sure:
+            top = best.argmax()
+            if best[top] >= least[step - 1]:
+                steps.append(step)
+                tops.append(rows[top])
+                distances.append(best[top])
+        if step % PASS_CENTERS == 0 or step == sure:
+            use = best >= least[-1]
+            if not use.any():
+                break
+            if 2 * np.count_nonzero(use) < len(use):
+                mat, rows, best = np.asfortranarray(mat[use]), rows[use], best[use]
+    return np.array(steps, np.int32), np.array(tops, np.int64), np.array(distances, np.float64)
 
 
 def _find_farthest(guesses: dict, groups: list, coords: Sequence[str], vector: str | None, keep: list):
-    """The farthest point of each chunk after each guessed pick: ``groups, step, chunk, d2, keep...``."""
+    """The farthest points after each guessed pick: ``groups, step, place, d2, keep...``."""
+
+    def farthest(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        for key, part in _split(pdf, groups):
+            if key in guesses:
+                steps, rows, d2 = _farther_than_guessed(_matrix(part, coords, vector), *guesses[key])
+                yield part.iloc[rows].assign(step=steps, d2=d2)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[tuple, list] = {}
-        for pdf in batches:
-            for key, part in _split(pdf, groups):
-                centers, sure = guesses.get(key, ((), 0))
-                mat = _matrix(part, coords, vector)
-                best = np.full(len(part), np.inf)
-                # Every CHUNKS-th row belongs to a chunk; what is missing in the last ones is never farthest.
-                chunks = np.full((-(-len(part) // CHUNKS), CHUNKS), -1.0)
-                tops = []
-                for step, center in enumerate(centers, 1):
-                    best = np.minimum(best, _sq_dist(mat, center))
-                    if step >= sure:
-                        chunks.flat[: len(part)] = best
-                        rows = chunks.argmax(axis=0)
-                        tops.append((rows, chunks[rows, np.arange(CHUNKS)]))
-                if tops:
-                    rows, d2 = (np.concatenate(x) for x in zip(*tops, strict=True))
-                    use = np.flatnonzero(d2 >= 0)
-                    top = part.iloc[(rows * CHUNKS + np.tile(np.arange(CHUNKS), len(tops)))[use]]
-                    top = top.assign(step=sure + use // CHUNKS, chunk=use % CHUNKS, d2=d2[use])
-                    found.setdefault(key, []).append(top)
-        for parts in found.values():
-            top = pd.concat(parts).sort_values(["d2", "id"], ascending=[False, True])
-            yield top.drop_duplicates(["step", "chunk"])[[*groups, "step", "chunk", "d2", *keep]]
+        found, waiting = None, []
+        for pdf in chain(batches, [None]):
+            if pdf is not None:
+                waiting.append(pdf)
+            if waiting and (pdf is None or sum(map(len, waiting)) >= PASS_POINTS):
+                tops = [*farthest(pd.concat(waiting)), *([] if found is None else [found])]
+                waiting = []
+                if any(map(len, tops)):
+                    tops = pd.concat(tops).sort_values(["d2", "id"], ascending=[False, True])
+                    place = tops.groupby([*groups, "step"], sort=False).cumcount()
+                    found = tops.assign(place=place)[place < FARTHEST]
+        if found is not None:
+            yield found[[*groups, "step", "place", "d2", *keep]]
 
     return run
 
@@ -160,14 +188,21 @@ class _Traversal:
         self.picks = list(pool.sort_values("rank")["id"]) if whole else [pool["id"].min()]
         self.done = whole or limit == 1
 
-    def guess(self, coords: Sequence[str], vector: str | None) -> np.ndarray:
-        """The sure picks and the guessed ones after them."""
+    def guess(self, coords: Sequence[str], vector: str | None) -> tuple[np.ndarray, int, np.ndarray]:
+        """The sure picks and the guessed ones after them, the number of sure ones, and how far from the
+        centers before it each pick is at least, from the second one on."""
         self.pool = self.pool.drop_duplicates("id").sort_values("id")
         mat, ids = _matrix(self.pool, coords, vector), self.pool["id"].to_numpy()
         sure = np.searchsorted(ids, self.picks)
         rows = [*sure, *traverse(mat, self.limit, mat[sure])]
         self.guessed = ids[rows]
-        return mat[rows]
+        best, least = np.full(len(rows), np.inf), []
+        for place in range(1, len(rows)):
+            np.minimum(best, _sq_dist(mat[rows], mat[rows[place - 1]]), out=best)
+            least.append(best[place])
+        if len(rows) < self.limit:  # the pool has no more, but any other point would do
+            least.append(np.nextafter(0.0, 1.0))
+        return mat[rows], len(sure), np.array(least)
 
     def accept(self, farthest: pd.DataFrame) -> None:
         """Take the farthest points as picks as long as the guess before them was right."""
@@ -208,30 +243,30 @@ def farthest_first(
     extra = [k] if isinstance(k, str) and k not in groups else []
     pts = points.select(*groups, *extra, *keep)
     spark = pts.sparkSession
-    pool = checkpoint(_pick_in_parts(pts, k, groups, coords, vector, part_points))
-    if (pool.agg(F.max("parts")).first()[0] or 0) > CHUNKS:  # their picks are dealt into parts again
-        again = _pick_in_parts(pool.select(pts.columns), k, groups, coords, vector, part_points)
-        pool = again.withColumn("parts", F.lit(CHUNKS))
+    pool = checkpoint(_pick_in_first_part(pts, k, groups, coords, vector, part_points))
     found = {
         key: _Traversal(int(part[k].iloc[0]) if isinstance(k, str) else k, part)
         for key, part in _split(pool.toArrow().to_pandas(), groups)
     }
     if not all(state.done for state in found.values()):
+        if groups:  # so that a task meets few groups, each in one piece
+            tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            pts = pts.repartitionByRange(tasks, *groups, "id").sortWithinPartitions(*groups)
         pts = checkpoint(pts)
 
     steps = [pts.schema[g] for g in groups]
-    steps += [T.StructField(c, T.IntegerType()) for c in ("step", "chunk")]
+    steps += [T.StructField(c, T.IntegerType()) for c in ("step", "place")]
     steps += [T.StructField("d2", T.DoubleType())]
     steps = T.StructType([*steps, *(pts.schema[c] for c in keep)])
-    while guesses := {
-        key: (state.guess(coords, vector), len(state.picks)) for key, state in found.items() if not state.done
-    }:
+    while guesses := {key: state.guess(coords, vector) for key, state in found.items() if not state.done}:
         farthest = pts.mapInPandas(_find_farthest(guesses, groups, coords, vector, keep), steps)
         top = F.max(F.struct("d2", (-F.col("id")).alias("negative_id"), *keep)).alias("top")
-        tops = farthest.groupBy(*groups, "step", "chunk").agg(top)
+        tops = farthest.groupBy(*groups, "step", "place").agg(top)
         tops = tops.select(*groups, "step", "top.d2", *(f"top.{c}" for c in keep))
-        for key, part in _split(tops.toArrow().to_pandas(), groups):
-            found[key].accept(part)
+        tops = tops.toArrow().to_pandas()
+        parts = dict(_split(tops, groups))
+        for key in guesses:
+            found[key].accept(parts.get(key, tops[:0]))
 
     rank = T.StructField("rank", T.IntegerType(), False)
     schema = T.StructType([*(pts.schema[g] for g in groups), rank, *(pts.schema[c] for c in keep)])

@@ -101,3 +101,23 @@ def test_traversal_in_parts_of_crowded_points(spark):
     for k in (1, 40, 800):
         got = kcenter.farthest_first(df, k, part_points=150).orderBy("rank").collect()
         assert [r["id"] for r in got] == traversal(pts, k)
+
+
+def test_a_pass_soon_drops_points_near_the_centers(monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    draw = np.random.default_rng(5)
+    spots = draw.uniform(-100, 100, (40, 2))
+    xy = spots[draw.integers(0, 40, 20_000)] + draw.normal(0, 0.1, (20_000, 2))
+    points = pd.DataFrame({"id": np.arange(20_000), "x": xy[:, 0], "y": xy[:, 1]})
+    pool = points[points["id"] % 20 == 0].assign(parts=20, rank=0)
+    guess = kcenter._Traversal(40, pool).guess(("x", "y"), None)
+    compared, distances = [], kcenter._sq_dist
+    monkeypatch.setattr(kcenter, "_sq_dist", lambda mat, c: compared.append(len(mat)) or distances(mat, c))
+    find = kcenter._find_farthest({(): guess}, [], ("x", "y"), None, ["id", "x", "y"])
+    found = pd.concat(find(points[k : k + 2000] for k in range(0, 20_000, 2000)))
+    assert sum(compared) < 0.75 * 40 * len(points)
+    first = found[found["step"] == 1].sort_values(["d2", "id"], ascending=[False, True]).iloc[0]
+    assert first["id"] == traversal(points[["id", "x", "y"]].itertuples(index=False, name=None), 2)[1]
+    assert found.groupby("step").size().max() <= kcenter.FARTHEST
