@@ -226,7 +226,7 @@ def keep_one_per_group(
     the smallest id stays, and so do rows without an id."""
     groups = group_near_copies(docs, shingle, max_distance)
     extra = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(extra.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
