@@ -5,9 +5,10 @@ piece and position. Joining it with itself at adjacent positions of a piece give
 k + 1. These are counted by group, and only occurrences of frequent groups take part in the next level.
 
 The relation lies in blocks of whole documents, so the merge join needs no shuffle: an occurrence's neighbour
-is the next entry of its block, and one mark stands for any gap. A block numbers its groups itself. Only its
-counts per group move through the cluster, once; those of frequent groups come back to their blocks. So a
-phrase that a third of all rows hold is one entry per block.
+is the next entry of its block, and one mark stands for any gap. A block numbers its groups itself, shard by
+shard. Only its counts per group move through the cluster, to the group's shard, where those of all blocks are
+added up; the block gets back an id for each of its groups, or the mark for those that are too rare. So a phrase
+that a third of all rows hold is one entry per block, and a group's number never has to travel with it.
 
 Nulls and odd rows: a null text has no words; a null language is ``und``; ids are not used, so repeated rows
 count as often as they are stored; a very long text is a block of its own; other columns are ignored; an
@@ -19,6 +20,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -36,37 +38,53 @@ PER_LANGUAGE = 2000
 SCALE = 2_000_000
 KEPT_SHARE = 80  # percent of a phrase's occurrences that make a longer phrase replace it
 BLOCK_WORDS = 3 << 19
-ROW_ENTRIES = 1 << 16
-# A block has many groups but few ids of shorter ones, each of which its files then hold once.
-IDS_REPEAT = {"parquet.dictionary.page.size": 1 << 23}
-GROUP_BITS = 28  # of a group's place, for its number within its block
+# Spark reads 4096 rows of a Parquet file at a time, so that rows must be short however many blocks a file has.
+ROW_ENTRIES = 1 << 12
+SHARDS = 1 << 10  # of the groups of all blocks; a task counts one at a time
 
 GAP = -1
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 CLEANED = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ")
 
-# A block's rows: parts of its relation, then its groups. A group of single words has a language and a word,
-# longer ones the ids of the two shorter groups that they overlap from.
-BLOCK = "block long, part int, entries array<int>, lang array<string>, word array<string>, "
-BLOCK += "first array<long>, second array<long>, n array<long>"
+# A block's rows: parts of its relation, then its groups by shard, each part or shard from number ``start`` on.
+# A group of single words has a language and a word, longer ones the ids of the two shorter groups that they
+# overlap from.
+LISTS = dict.fromkeys(["lang", "word"], pa.string()) | dict.fromkeys(["entries", "first", "second", "n"], pa.int32())
 BLOCK_SCHEMA = pa.schema(
-    {"block": pa.int64(), "part": pa.int32(), "entries": pa.list_(pa.int32())}
-    | dict.fromkeys(["lang", "word"], pa.list_(pa.string()))
-    | dict.fromkeys(["first", "second", "n"], pa.list_(pa.int64()))
+    {"block": pa.int64(), "start": pa.int32(), "shard": pa.int32()} | {c: pa.list_(t) for c, t in LISTS.items()}
 )
+BLOCK = "block long, start int, shard int, lang array<string>, word array<string>, entries array<int>, "
+BLOCK += "first array<int>, second array<int>, n array<int>"
 
 
-def _block_rows(block: int, entries: np.ndarray, **groups) -> pa.Table:
+def _lists(starts: np.ndarray, values, kind: pa.DataType) -> pa.ListArray:
+    """The values cut into lists that begin at ``starts``."""
+    return pa.ListArray.from_arrays(pa.array([*starts, len(values)], pa.int32()), pa.array(values, kind))
+
+
+def _flat(table: pa.Table, column: str) -> pa.Array:
+    return table[column].combine_chunks().flatten()
+
+
+def _by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts groups of the same shard together, and each group's number in it."""
+    order = np.argsort(shards.astype(np.uint16), kind="stable")
+    numbers = np.empty(len(order), np.int32)
+    numbers[order] = np.arange(len(order), dtype=np.int32)
+    return order, numbers
+
+
+def _block_rows(block: int, entries: np.ndarray, shards: np.ndarray, **groups) -> pa.Table:
+    """The rows of a block whose groups are in the order of their shards."""
     tables = []
-    for columns in ({"entries": entries}, groups):
-        size = len(next(iter(columns.values())))
-        offsets = pa.array([*range(0, size, ROW_ENTRIES), size], pa.int32())
-        rows = len(offsets) - 1
-        found = {"block": np.full(rows, block), "part": np.arange(rows, dtype=np.int32)}
-        for name, values in columns.items():
-            kind = BLOCK_SCHEMA.field(name).type.value_type
-            found[name] = pa.ListArray.from_arrays(offsets, pa.array(values, kind))
-        arrays = [found.get(f.name, pa.nulls(rows, f.type)) for f in BLOCK_SCHEMA]
+    parts = np.arange(0, len(entries), ROW_ENTRIES)
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    for begin, columns in ((parts, {"entries": entries}), (starts, groups)):
+        found = {"block": np.full(len(begin), block), "start": begin.astype(np.int32)}
+        if columns is groups:
+            found["shard"] = shards[begin].astype(np.int32)
+        found |= {name: _lists(begin, values, LISTS[name]) for name, values in columns.items()}
+        arrays = [found.get(f.name, pa.nulls(len(begin), f.type)) for f in BLOCK_SCHEMA]
         tables.append(pa.table(arrays, schema=BLOCK_SCHEMA))
     return pa.concat_tables(tables)
 
@@ -89,13 +107,17 @@ def _read_words(block_words: int):
             return defaultdict(lambda: defaultdict(numbers.__next__)), []
 
         def finished() -> list[pa.RecordBatch]:
-            entries = np.array(found, np.int32)
-            pairs = sorted((k, lang, word) for lang, words in groups.items() for word, k in words.items())
+            pairs = [(k, lang, word) for lang, words in groups.items() for word, k in words.items()]
+            pairs.sort()
+            shards = np.array([crc32(word) % SHARDS for _, _, word in pairs], np.int64)
+            order, numbers = _by_shard(shards)
+            entries = np.append(numbers, np.int32(GAP))[np.array(found, np.int32)]
             return _block_rows(
                 next(blocks),
                 entries,
-                lang=[lang for _, lang, _ in pairs],
-                word=[word.decode() for _, _, word in pairs],
+                shards[order],
+                lang=[pairs[k][1] for k in order],
+                word=[pairs[k][2].decode() for k in order],
                 n=np.bincount(entries[entries != GAP], minlength=len(pairs)),
             ).to_batches()
 
@@ -116,32 +138,62 @@ def _read_words(block_words: int):
     return run
 
 
-def _extend(key: tuple, relation: pa.Table, frequent: pa.Table) -> pa.Table:
-    """Join a block's occurrences of frequent groups at adjacent positions."""
-    if not len(relation):
-        return BLOCK_SCHEMA.empty_table()
-    entries = relation.sort_by("part")["entries"].combine_chunks().flatten().to_numpy()
-    ids = np.full(entries.max(initial=0) + 2, GAP, np.int64)  # the last one is for gaps
-    ids[frequent["place"].to_numpy() & (1 << GROUP_BITS) - 1] = frequent["id"].to_numpy()
-    entries = _close_gaps(np.where(ids[entries] == GAP, GAP, entries))
-    first, second = entries[:-1], entries[1:]
-    both = (first != GAP) & (second != GAP)
-    pairs = (first[both].astype(np.int64) << 32) | second[both]
-    groups, numbers, n = np.unique(pairs, return_inverse=True, return_counts=True)
-    joined = np.full(len(first), GAP, np.int32)
-    joined[both] = numbers
-    return _block_rows(
-        key[0].as_py(), _close_gaps(joined), first=ids[groups >> 32], second=ids[groups & 0xFFFFFFFF], n=n
-    )
+def _extend(last: bool):
+    """Join a block's occurrences of frequent groups at adjacent positions. The last level is only counted."""
+
+    def run(key: tuple, relation: pa.Table, frequent: pa.Table) -> pa.Table:
+        if not len(relation) or not len(frequent):
+            return BLOCK_SCHEMA.empty_table()
+        ids = np.append(_flat(frequent.sort_by("start"), "ids").to_numpy(), np.int32(GAP))
+        entries = _close_gaps(ids[_flat(relation.sort_by("start"), "entries").to_numpy()])
+        first, second = entries[:-1], entries[1:]
+        both = (first != GAP) & (second != GAP)
+        pairs = (first[both].astype(np.int64) << 32) | second[both]
+        groups, found, n = np.unique(pairs, return_inverse=True, return_counts=True)
+        mixed = groups.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        shards = ((mixed ^ mixed >> np.uint64(32)) % np.uint64(SHARDS)).astype(np.int64)
+        order, numbers = _by_shard(shards)
+        joined = np.full(0 if last else len(first), GAP, np.int32)
+        if not last:
+            joined[both] = numbers[found]
+        groups = groups[order]
+        return _block_rows(
+            key[0].as_py(), _close_gaps(joined), shards[order],
+            first=groups >> 32, second=groups & 0xFFFFFFFF, n=n[order],
+        )
 
+    return run
 
-def _groups(relation: DataFrame, *keys: str) -> DataFrame:
-    """``place, keys..., n``: each block's groups and their occurrences in it."""
-    row = F.posexplode(F.arrays_zip(*keys, "n")).alias("k", "group")
-    number = F.col("part").cast("long") * ROW_ENTRIES + F.col("k")
-    return relation.where("n is not null").select("block", "part", row).select(
-        (F.shiftleft("block", GROUP_BITS) + number).alias("place"), "group.*"
-    )
+
+def _count_groups(relation: DataFrame, keys: list[str], min_count: int) -> DataFrame:
+    """``block, start, ids``: for each block and shard, the ids of its groups, ``GAP`` for rare ones. Rows
+    without a block hold the frequent groups themselves: ``ids, keys..., f``."""
+    kinds = {"ids": pa.int32()} | {c: LISTS[c] for c in keys} | {"f": pa.int64()}
+    schema = pa.schema({"block": pa.int64(), "start": pa.int32()} | {c: pa.list_(t) for c, t in kinds.items()})
+
+    def run(key: tuple, groups: pa.Table) -> pa.Table:
+        n = _flat(groups, "n").to_numpy()
+        columns = [_flat(groups, c) for c in keys]
+        one, two = (c.dictionary_encode().indices.to_numpy().astype(np.int64) for c in columns)
+        _, row, number = np.unique(one << 32 | two, return_index=True, return_inverse=True)
+        f = np.bincount(number, n).astype(np.int64)  # exact up to 2^53
+        frequent = f >= min_count
+        ids = np.where(frequent, (np.cumsum(frequent) - 1) * SHARDS + key[0].as_py(), GAP).astype(np.int32)
+        sizes = groups["n"].combine_chunks().value_lengths().to_numpy()
+        blocks = {"block": groups["block"], "start": groups["start"]}
+        blocks["ids"] = _lists(np.cumsum(sizes) - sizes, ids[number], pa.int32())
+        found = {"ids": ids[frequent], "f": f[frequent]}
+        found |= {c: values.take(pa.array(row[frequent])) for c, values in zip(keys, columns, strict=True)}
+        found = {c: _lists([0], values, kinds[c]) for c, values in found.items()}
+        return pa.concat_tables(
+            pa.table([part.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
+            for part, size in ((blocks, len(groups)), (found, 1))
+        )
+
+    types = {pa.string(): "string", pa.int32(): "int", pa.int64(): "long"}
+    out = "block long, start int, " + ", ".join(f"{c} array<{types[t]}>" for c, t in kinds.items())
+    groups = relation.where("n is not null").select("shard", "block", "start", *keys, "n")
+    return groups.groupBy("shard").applyInArrow(run, out)
 
 
 def frequent_phrases(
@@ -157,16 +209,14 @@ def frequent_phrases(
         F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")
     )
     relation = stored(texts.mapInArrow(_read_words(block_words), BLOCK), f"{folder}/relation-1")
-    n_words = stored(_groups(relation, "lang").groupBy("lang").agg(F.sum("n").alias("n")), f"{folder}/n")
+    words_of = relation.where("n is not null").select(F.inline(F.arrays_zip("lang", "n")))
+    n_words = stored(words_of.groupBy("lang").agg(F.sum("n").alias("n")), f"{folder}/n")
     keys, phrases = ["lang", "word"], []
     for words in range(1, max_words + 1):
-        same = Window.partitionBy(*keys)
-        counted = _groups(relation, *keys).select(
-            "place", *keys, F.sum("n").over(same).alias("f"), F.min("place").over(same).alias("id")
-        )
-        found = stored(counted.where(F.col("f") >= min_count), f"{folder}/groups-{words}")
-        frequent = found.select(F.shiftright("place", GROUP_BITS).alias("block"), "place", "id")
-        found = found.where("place = id")
+        counted = stored(_count_groups(relation, keys, min_count), f"{folder}/groups-{words}")
+        frequent = counted.where("block is not null").select("block", "start", "ids")
+        found = counted.where("block is null").select(F.inline(F.arrays_zip("ids", *keys, "f")))
+        found = found.withColumnRenamed("ids", "id")
         if words == 1:
             named = found.select("id", "lang", F.col("word").alias("phrase"), "f")
         else:
@@ -179,9 +229,9 @@ def frequent_phrases(
         phrases.append(named)
         if words < max_words:
             entries = spark.read.parquet(f"{folder}/relation-{words}").where("entries is not null")
-            entries = entries.select("block", "part", "entries")
-            extended = entries.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(_extend, BLOCK)
-            relation = stored(extended, f"{folder}/relation-{words + 1}", **IDS_REPEAT)
+            both = entries.select("block", "start", "entries").groupBy("block").cogroup(frequent.groupBy("block"))
+            extended = both.applyInArrow(_extend(words + 1 == max_words), BLOCK)
+            relation = stored(extended, f"{folder}/relation-{words + 1}")
             remove_own(spark, folder, f"relation-{words}")
             keys = ["first", "second"]
     found = phrases[0].withColumn("words", F.lit(1))

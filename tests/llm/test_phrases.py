@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from rarepoint.llm import phrases
@@ -57,3 +59,15 @@ def test_collocations_of_documents(spark, data_root, block_words):
 
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rows_of_a_long_block_stay_short():
+    # Spark reads thousands of stored rows at a time, so a row may hold only a few thousand values.
+    rng = np.random.default_rng(3)
+    shards = np.sort(rng.integers(0, phrases.SHARDS, 400_000))
+    ids = np.arange(400_000, dtype=np.int32)
+    rows = phrases._block_rows(7, np.repeat(ids, 3), shards, first=ids, second=ids, n=ids)
+    for column, size in (("entries", 1_200_000), ("first", 400_000), ("n", 400_000)):
+        lists = rows[column].combine_chunks()
+        assert pc.max(pc.list_value_length(lists)).as_py() <= 4096
+        assert len(lists.flatten()) == size
