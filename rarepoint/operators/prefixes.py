@@ -3,7 +3,8 @@
 The requested prefixes cut the feed into bands: band 0 ends where the shortest prefix ends, band 1
 where the next one does, and so on. Every occurrence lies in one band, and a prefix is a run of bands
 from 0. Occurrences are therefore counted, sampled and admitted once per band, and only those small
-results are added up per request.
+results are added up per request. There are few bands, and one item may fill much of the feed, so the feed is
+never shuffled by band or by item: the small tables of bands and of admitted items go to every task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rarepoint.functions.draws import uniform_draw
 from rarepoint.operators.frequent import RESERVOIR, STICKY
+from rarepoint.operators.joins import broadcast_if_small
 from rarepoint.operators.ordering import prefix_ends
 from rarepoint.workdir import checkpoint
 
@@ -67,7 +69,7 @@ class PrefixSummaries:
     def reservoir(self) -> DataFrame:
         """The ``m`` occurrences of each prefix with the smallest draws: ``request_id, seq, item``."""
         drawn = self.feed.withColumn("u", uniform_draw(self.seed, RESERVOIR, F.col("seq")))
-        largest = self.reach.groupBy("band").agg(F.max("m").alias("largest"))
+        largest = F.broadcast(self.reach.groupBy("band").agg(F.max("m").alias("largest")))
         part = F.pmod(F.xxhash64("seq"), F.lit(SAMPLE_PARTS))
         for keys in (["band", part], ["band"]):
             place = F.row_number().over(Window.partitionBy(*keys).orderBy("u", "seq"))
@@ -82,7 +84,7 @@ class PrefixSummaries:
         rates = self.reach.join(self.totals, "request_id").select(
             "request_id", "band", F.least(F.lit(1.0), F.col("r") / F.col("n_taken")).alias("rate")
         )
-        largest = rates.groupBy("band").agg(F.max("rate").alias("largest"))
+        largest = F.broadcast(rates.groupBy("band").agg(F.max("rate").alias("largest")))
         first = checkpoint(
             self.feed.withColumn("u", uniform_draw(self.seed, STICKY, F.col("seq")))
             .join(largest, "band")
@@ -95,7 +97,7 @@ class PrefixSummaries:
         # An item has at most one start per request. Its occurrences are counted between starts.
         starts = first.groupBy("item").agg(F.sort_array(F.collect_set("start")).alias("starts"))
         between = (
-            self.feed.join(starts, "item")
+            self.feed.join(broadcast_if_small(starts), "item")
             .withColumn("passed", F.size(F.filter("starts", lambda s: s <= F.col("seq"))))
             .where("passed > 0")
             .groupBy("item", "band", "passed")

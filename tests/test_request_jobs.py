@@ -179,3 +179,16 @@ def test_point_tables(spark, tables, scratch):
     points, rejects = point_lines.write_point_tables(lines, f"{scratch}/points")
     assert sorted(points.collect()) == sorted(point_lines.read_points(lines).collect())
     assert rejects.collect() == [("a.csv", 900, "x,y", "number")]
+
+
+def test_feed_is_not_shuffled_by_band(spark):
+    from rarepoint.operators.prefixes import PrefixSummaries
+
+    feed = spark.range(200).selectExpr("id AS seq", "id % 7 AS item")
+    requests = spark.createDataFrame([(1, 50, 5, 9.0), (2, 150, 5, 9.0)], "request_id long, n long, m long, r double")
+    found = PrefixSummaries(feed, requests)
+    assert {r["item"]: r["freq"] for r in found.histogram().where("request_id = 1").collect()} == {
+        k: len(range(k, 50, 7)) for k in range(7)
+    }
+    sampled = found.reservoir()._jdf.queryExecution().optimizedPlan().toString()
+    assert sampled.count("strategy=broadcast") >= 2
