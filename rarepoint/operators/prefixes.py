@@ -55,6 +55,7 @@ class PrefixSummaries:
         self.reach = self.requests.select(
             "request_id", "m", "r", F.explode(F.sequence(F.lit(0), "last_band")).alias("band")
         )
+        self.reached = broadcast_if_small(self.reach.select("request_id", "band"))
         self.counts = checkpoint(self.feed.groupBy("item", "band").agg(F.count(F.lit(1)).alias("n")))
         band_sizes = self.counts.groupBy("band").agg(F.sum("n").alias("n"))
         self.totals = checkpoint(
@@ -63,8 +64,7 @@ class PrefixSummaries:
 
     def histogram(self) -> DataFrame:
         """``request_id, item, freq``."""
-        reach = self.reach.select("request_id", "band")
-        return self.counts.join(reach, "band").groupBy("request_id", "item").agg(F.sum("n").alias("freq"))
+        return self.counts.join(self.reached, "band").groupBy("request_id", "item").agg(F.sum("n").alias("freq"))
 
     def reservoir(self) -> DataFrame:
         """The ``m`` occurrences of each prefix with the smallest draws: ``request_id, seq, item``."""

@@ -190,5 +190,6 @@ def test_feed_is_not_shuffled_by_band(spark):
     assert {r["item"]: r["freq"] for r in found.histogram().where("request_id = 1").collect()} == {
         k: len(range(k, 50, 7)) for k in range(7)
     }
+    assert "BroadcastHashJoin [band" in found.histogram()._jdf.queryExecution().executedPlan().toString()
     sampled = found.reservoir()._jdf.queryExecution().optimizedPlan().toString()
     assert sampled.count("strategy=broadcast") >= 2
