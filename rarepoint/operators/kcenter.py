@@ -9,7 +9,12 @@ most K*L points) and then over the union of the picks (round two). Its radius is
 distance from any point to its nearest final center (a 4-approximation of the optimum; plain
 traversal is a 2-approximation).
 
-The traversal is exact at any size. The points of a group are dealt into parts that a task can hold, and each
+The traversal is exact at any size. In the plane, points are stored in blocks that lie close together. One task per
+group knows the corners of its blocks, which bound how far a block's points can be from the centers, and for each
+pick it opens only blocks that may hold the farthest point. A bound never grows with further centers, so most
+blocks stay closed.
+
+Corners say little about vectors of many components. Their points are dealt into parts that a task can hold, and each
 group's first part is traversed. A group of one part is done then. Otherwise these picks begin a small pool:
 traversing the pool guesses all picks at once, and one pass over the points finds the farthest points after
 every guessed pick. The guess holds up to the first pick that was not the farthest; that point and the others
@@ -20,17 +25,20 @@ points, one that is nearer to the centers than the last guessed pick is never th
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rarepoint.workdir import checkpoint
+from rarepoint.operators.blocks import in_z_order, read_block, write_blocks
+from rarepoint.workdir import checkpoint, fresh_folder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,6 +49,9 @@ FARTHEST = 8
 # Points that a pass compares at a time, and centers after which it drops those that no longer count.
 PASS_POINTS = 1 << 15
 PASS_CENTERS = 8
+# Points in a block, and blocks that a task keeps in memory, 100 KB each.
+BLOCK_POINTS = 1 << 12
+KEPT_BLOCKS = 256
 
 
 def check_k(k: int, name: str = "K") -> int:
@@ -221,6 +232,96 @@ class _Traversal:
         return rows.assign(rank=np.arange(1, len(rows) + 1, dtype=np.int32))
 
 
+def _farthest_in_block(block: pa.RecordBatch, corners: np.ndarray, centers: np.ndarray) -> tuple[float, int]:
+    """The largest squared distance of a point of the block to its nearest center, and the point's row."""
+    (x0, x1, y0, y1), (cx, cy) = corners, centers.T
+    gap_x, gap_y = np.maximum(x0 - cx, cx - x1), np.maximum(y0 - cy, cy - y1)
+    near = np.square(np.maximum(gap_x, 0)) + np.square(np.maximum(gap_y, 0))
+    far = np.square(np.maximum(x1 - cx, cx - x0)) + np.square(np.maximum(y1 - cy, cy - y0))
+    mat = np.stack([block.column(c).to_numpy() for c in ("x", "y")], 1)
+    best = np.full(len(mat), np.inf)
+    for center in centers[near <= far.min()]:  # no other center is the nearest of any point here
+        np.minimum(best, _sq_dist(mat, center), out=best)
+    rows = np.flatnonzero(best == best.max())
+    return best[rows[0]], rows[block.column("id").to_numpy()[rows].argmin()]
+
+
+def traverse_blocks(blocks: pd.DataFrame, k: int, read: Callable[[int], pa.RecordBatch]) -> list[tuple]:
+    """The picks ``id, x, y`` of a point set, in pick order. ``blocks`` holds each block's corners and lowest id."""
+    corners = blocks[["x0", "x1", "y0", "y1"]].to_numpy(np.float64)
+    x0, x1, y0, y1 = corners.T
+    lowest = blocks["lowest"].to_numpy()
+    start = int(lowest.argmin())
+    block = read(start)
+    row = block.column("id").to_numpy().argmin()
+    bound, picks = np.full(len(blocks), np.inf), []
+    while True:
+        picks.append(tuple(block.column(c)[int(row)].as_py() for c in ("id", "x", "y")))
+        if len(picks) == k:
+            return picks
+        x, y = picks[-1][1:]
+        far = np.square(np.maximum(x1 - x, x - x0)) + np.square(np.maximum(y1 - y, y - y0))
+        np.minimum(bound, far, out=bound)
+        centers = np.array([pick[1:] for pick in picks])
+        # The lowest id that a block's farthest point may have, and the rows of those that are known.
+        first, known = lowest.copy(), {}
+        while True:
+            tops = np.flatnonzero(bound == bound.max())
+            top = int(tops[first[tops].argmin()])
+            if top in known or not bound[top] > 0:
+                break
+            block = read(top)
+            bound[top], known[top] = _farthest_in_block(block, corners[top], centers)
+            first[top] = block.column("id")[int(known[top])].as_py()
+        if not bound[top] > 0:
+            return picks
+        block, row = read(top), known[top]
+
+
+def _farthest_first_in_plane(pts: DataFrame, k, groups: list, extra: list, size: int) -> DataFrame:
+    """``groups, rank, id, x, y``; ``pts`` holds ``groups, extra, id, x, y``."""
+    spark = pts.sparkSession
+    spread = [F.percentile_approx(c, [0.01, 0.99], 1000).alias(c) for c in ("x", "y")]
+    ranges = [ends for ends in pts.agg(*spread).first() if ends]
+    side = max((high - low for low, high in ranges), default=0.0)
+    kinds = {f.name: f.dataType.simpleString() for f in pts.schema}
+    keys = [*groups, *extra]
+
+    def describe(rows: pa.RecordBatch) -> pd.DataFrame:
+        frame = rows.to_pandas().assign(_all=0, _row=range(len(rows)))
+        found = frame.groupby(groups or "_all", sort=False, as_index=False).agg(
+            **{c: (c, "first") for c in extra},
+            start=("_row", "min"), size=("_row", "size"), lowest=("id", "min"),
+            x0=("x", "min"), x1=("x", "max"), y0=("y", "min"), y1=("y", "max"),
+        )
+        return found
+
+    told = [f"{c} {kinds[c]}" for c in keys]
+    told += ["start long", "size long", f"lowest {kinds['id']}", *(f"{c} double" for c in ("x0", "x1", "y0", "y1"))]
+    folder = fresh_folder(spark, "points")
+    placed = in_z_order(pts, side if 0 < side < np.inf else 1.0, groups)
+    blocks = write_blocks(placed, folder, size, describe, ", ".join(told))
+
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        places = list(part[["name", "place", "start", "size"]].itertuples(index=False, name=None))
+
+        @lru_cache(KEPT_BLOCKS)
+        def read(number: int) -> pa.RecordBatch:
+            name, place, start, length = places[number]
+            return read_block(folder, name, place).slice(start, length)
+
+        limit = int(part[k].iloc[0]) if isinstance(k, str) else k
+        picks = pd.DataFrame(traverse_blocks(part, limit, read), columns=["id", "x", "y"])
+        head = {c: part[c].iloc[0] for c in groups}
+        return picks.assign(rank=np.arange(1, len(picks) + 1, dtype=np.int32), **head)[schema.names]
+
+    rank = T.StructField("rank", T.IntegerType(), False)
+    schema = T.StructType([*(pts.schema[g] for g in groups), rank, *(pts.schema[c] for c in ("id", "x", "y"))])
+    if groups:  # the blocks' corners are small but a group is much work, so groups are dealt out by number
+        blocks = blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *groups)
+    return checkpoint(blocks.groupBy(*groups).applyInPandas(run, schema))
+
+
 def farthest_first(
     points: DataFrame,
     k,
@@ -233,8 +334,8 @@ def farthest_first(
 
     Points need a unique ``id`` within a group. With ``vector`` the coordinates are one array
     column instead of ``coords``. ``k`` is a number, or the name of a column that is constant
-    within each group. ``group`` is a column name or a list of them, without nulls. The picks pass
-    through the driver, and so does the pool of a group that one task cannot hold.
+    within each group. ``group`` is a column name or a list of them, without nulls. With ``vector``
+    the picks pass through the driver, and so does the pool of a group that one task cannot hold.
     """
     if not isinstance(k, str):
         k = check_k(k)
@@ -243,6 +344,11 @@ def farthest_first(
     extra = [k] if isinstance(k, str) and k not in groups else []
     pts = points.select(*groups, *extra, *keep)
     spark = pts.sparkSession
+    if vector is None and len(coords) == 2:
+        x, y = coords
+        plane = pts.withColumnsRenamed({x: "x", y: "y"})
+        picks = _farthest_first_in_plane(plane, k, groups, extra, min(BLOCK_POINTS, part_points))
+        return picks.withColumnsRenamed({"x": x, "y": y})
     pool = checkpoint(_pick_in_first_part(pts, k, groups, coords, vector, part_points))
     found = {
         key: _Traversal(int(part[k].iloc[0]) if isinstance(k, str) else k, part)

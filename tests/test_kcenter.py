@@ -121,3 +121,22 @@ def test_a_pass_soon_drops_points_near_the_centers(monkeypatch):
     first = found[found["step"] == 1].sort_values(["d2", "id"], ascending=[False, True]).iloc[0]
     assert first["id"] == traversal(points[["id", "x", "y"]].itertuples(index=False, name=None), 2)[1]
     assert found.groupby("step").size().max() <= kcenter.FARTHEST
+
+
+def test_most_blocks_stay_closed():
+    import numpy as np
+    import pandas as pd
+    import pyarrow as pa
+
+    # Made-up points in 900 small squares, a block each.
+    draw = np.random.default_rng(2)
+    blocks = [(i // 30 + draw.uniform(0, 0.9, 20), i % 30 + draw.uniform(0, 0.9, 20)) for i in range(900)]
+    ids = [np.arange(20) * 900 + i for i in range(900)]
+    rows = [pa.RecordBatch.from_pydict({"id": i, "x": x, "y": y}) for i, (x, y) in zip(ids, blocks, strict=True)]
+    corners = [(i, x.min(), x.max(), y.min(), y.max()) for i, (x, y) in enumerate(blocks)]
+    table = pd.DataFrame(corners, columns=["lowest", "x0", "x1", "y0", "y1"])
+    opened = set()
+    picks = kcenter.traverse_blocks(table, 12, lambda i: opened.add(i) or rows[i])
+    points = [tuple(row.values()) for block in rows for row in block.to_pylist()]
+    assert [pick[0] for pick in picks] == traversal(points, 12)
+    assert len(opened) < 150
